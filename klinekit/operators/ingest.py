@@ -183,3 +183,34 @@ def append_rows(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows an insert-if-absent append of all decoded pages adds."""
     decoded = finished_candles(parse_elements(pages)).select(*S.DECODED.fieldNames())
     return new_keys_only(first_arrival(decoded).select(*S.CANDLE_COLUMNS), stored)
+
+
+def ingest_cycle_report(symbols: DataFrame, stored: DataFrame, pages: DataFrame, now: int,
+                        n: int = S.REPAIR_LOOKBACK_ROWS) -> DataFrame:
+    """Per configured symbol what one ingest cycle does, computed without writing:
+    resume point, pages planned, first failed page, rows backfilled and rows the
+    tail repair adds (none for a symbol whose backfill failed)."""
+    resume = resume_points(symbols, stored)
+    plan = pages_from(resume, now)
+    failed = failed_from(plan, pages)
+    added = backfill_rows(symbols, stored, pages, now, plan=plan)
+    after = stored.select(*S.STORED_CANDLE.fieldNames()).unionByName(added)
+    healthy = symbols.select("symbol").join(failed.select("symbol"), "symbol", "left_anti")
+    repaired = new_keys_only(missing_candles(pages, after, n).join(healthy, "symbol", "left_semi"), after)
+
+    def per_symbol(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("symbol").agg(F.count(F.lit(1)).cast("bigint").alias(name))
+
+    return (
+        resume.join(per_symbol(plan, "planned_pages"), "symbol", "left")
+        .join(failed, "symbol", "left")
+        .join(per_symbol(added, "backfilled_rows"), "symbol", "left")
+        .join(per_symbol(repaired, "repaired_rows"), "symbol", "left")
+        .select(
+            "symbol", "resume_time",
+            F.coalesce("planned_pages", F.lit(0)).cast("bigint").alias("planned_pages"),
+            "first_failed_start",
+            F.coalesce("backfilled_rows", F.lit(0)).cast("bigint").alias("backfilled_rows"),
+            F.coalesce("repaired_rows", F.lit(0)).cast("bigint").alias("repaired_rows"),
+        )
+    )

@@ -244,3 +244,8 @@ def request_result_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_responses(spark: SparkSession, folder: str) -> DataFrame:
     return R.json_responses(_requests(spark, folder), _symbols(spark, folder), _stored(spark, folder))
+
+
+def ingest_cycle_report(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_cycle_report(_symbols(spark, folder), _stored(spark, folder), _pages(spark, folder),
+                                      feed_now(spark, folder))

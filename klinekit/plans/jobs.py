@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from klinekit import schema as S
@@ -240,7 +241,7 @@ ROLLUP_PARTITIONS = ["symbol", "month"]
 
 
 def read_rollup_table(spark: SparkSession, path: str) -> DataFrame:
-    schema = S.ROLLUP.add("month", "int")
+    schema = T.StructType(S.ROLLUP.fields + [T.StructField("month", T.IntegerType())])
     return spark.read.schema(schema).parquet(path).select(*S.ROLLUP.fieldNames())
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from klinekit import schema as S
@@ -97,4 +98,5 @@ def start_stream_decode(
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batches written by a streaming decoder, without the batch column."""
-    return spark.read.schema(schema.add("batch", "string")).parquet(path).drop("batch")
+    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
+    return spark.read.schema(with_batch).parquet(path).drop("batch")

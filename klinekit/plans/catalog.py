@@ -197,11 +197,11 @@ def rollup_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return rollup.rollup(_minutes(spark, folder), S.HOUR_MS)
+    return rollup.rollup_stored(_scan(spark, table_path(folder, "candle_store")), S.HOUR_MS)
 
 
 def rollup_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return rollup.rollup(_minutes(spark, folder), S.DAY_MS)
+    return rollup.rollup_stored(_scan(spark, table_path(folder, "candle_store")), S.DAY_MS)
 
 
 def rollup_all_timeframes(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +209,7 @@ def rollup_all_timeframes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_empty_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    return rollup.incomplete_buckets(_minutes(spark, folder), S.HOUR_MS)
+    return rollup.incomplete_buckets_of_stored(_scan(spark, table_path(folder, "candle_store")), S.HOUR_MS)
 
 
 # Requests ------------------------------------------------------------------------------

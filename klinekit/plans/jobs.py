@@ -27,7 +27,7 @@ from klinekit.checkpoints import cut, new_folder
 from klinekit.functions.times import bucket_start, month_of
 from klinekit.operators import ingest
 from klinekit.operators.dedupe import dedupe_stored
-from klinekit.operators.rollup import rollup
+from klinekit.operators.rollup import rollup_stored
 from klinekit.sources import feed
 from klinekit.sources.tables import read_stored
 
@@ -257,8 +257,7 @@ def _write_rollup(rows: DataFrame, path: str, mode: str) -> None:
 
 def build_rollup_table(spark: SparkSession, candle_path: str, rollup_path: str, width_ms: int) -> DataFrame:
     """Write the rollup of the whole candle table to ``rollup_path``."""
-    minutes = dedupe_stored(read_stored(spark, candle_path).select(*S.CANDLE_COLUMNS))
-    _write_rollup(rollup(minutes, width_ms), rollup_path, "overwrite")
+    _write_rollup(rollup_stored(read_stored(spark, candle_path), width_ms), rollup_path, "overwrite")
     return read_rollup_table(spark, rollup_path)
 
 
@@ -281,7 +280,7 @@ def merge_rollups(spark: SparkSession, candle_path: str, rollup_path: str, touch
     minutes = read_stored(spark, candle_path).select(*S.CANDLE_COLUMNS)
     minutes = minutes.withColumn("_bucket", bucket_start("open_time", width_ms)).join(
         buckets, ["symbol", "_bucket"], "left_semi").drop("_bucket")
-    fresh = rollup(dedupe_stored(minutes), width_ms)
+    fresh = rollup_stored(minutes, width_ms)
     try:
         existing = read_rollup_table(spark, rollup_path)
         months = buckets.select("symbol", month_of("_bucket").alias("month")).distinct()

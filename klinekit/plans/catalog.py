@@ -188,6 +188,10 @@ def monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.monthly_coverage(_stored(spark, folder))
 
 
+def coverage_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.coverage_calendar(_stored(spark, folder))
+
+
 def _minutes(spark, folder):
     return dedupe.dedupe_stored(_scan(spark, table_path(folder, "candle_store")))
 

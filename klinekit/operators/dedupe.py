@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 from klinekit import schema as S
 
 
+def keep_smallest(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key``: among rows of a key the smallest whole row survives.
+
+    Rows compare column by column in table order (nulls first, decimals by
+    value), so the survivor does not depend on partitioning, file order or a
+    recomputation after a lost executor, and columns are never mixed across
+    rows. A ``min`` over one struct per row; if the input is already clustered
+    on part of ``key`` no shuffle is added.
+    """
+    cols = [c for c in rows.columns if c not in key]
+    picked = rows.groupBy(*key).agg(F.min(F.struct(*cols)).alias("_row"))
+    return picked.select(*key, *[F.col("_row")[c].alias(c) for c in cols]).select(*rows.columns)
+
+
 def dedupe_stored(candles: DataFrame) -> DataFrame:
     """One row per ``(symbol, open_time)``; among repeats one whole stored row survives.
 
-    Replayed appends leave exact repeats, so any survivor is right; columns are
-    never mixed across rows. A hash aggregate on the key with map-side partial
-    aggregation: repeats that share a map partition collapse before the shuffle.
+    Replayed appends leave exact repeats, so any survivor is right; where
+    repeats differ the smallest row is kept (:func:`keep_smallest`), so every
+    job reading the table sees the same survivor.
     """
-    return candles.dropDuplicates(S.KEY)
+    return keep_smallest(candles, S.KEY)
 
 
 def first_arrival(decoded: DataFrame) -> DataFrame:

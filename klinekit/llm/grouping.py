@@ -26,29 +26,34 @@ def in_blocks(members: DataFrame, key: str, rows_per_block: int, item: str) -> D
     return members.join(sizes, key).withColumn("part", F.explode(pairs)).drop("_size")
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Regroup batches sorted by ``keys`` so that no group is cut; also yields each row's group number."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup batches sorted by ``keys`` into tables of about ``rows`` rows that cut no group.
+
+    Also yields each row's group number.
+    """
     waiting: list[pa.RecordBatch] = []
 
-    def starts(table: pa.Table) -> np.ndarray:
+    def cut_up(table: pa.Table, last: bool) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        """Tables of whole groups; unless these are the last rows, the final group goes on waiting."""
         change = np.zeros(len(table), dtype=bool)
         change[:1] = True
         for key in keys:
             values = table[key].to_numpy()
             change[1:] |= values[1:] != values[:-1]
-        return change
+        bounds, number, at = np.append(np.flatnonzero(change), len(table)), np.cumsum(change), 0
+        stop = int(bounds[-1 if last else -2]) if len(table) else 0
+        while at < stop:
+            to = min(int(bounds[np.searchsorted(bounds, min(at + rows, stop))]), stop)
+            yield table.slice(at, to - at).combine_chunks(), number[at:to]
+            at = to
+        waiting[:] = table.slice(stop).combine_chunks().to_batches()
 
     for batch in batches:
         waiting.append(batch)
-        table = pa.Table.from_batches(waiting)
-        change = starts(table)
-        last = int(np.flatnonzero(change)[-1]) if len(table) else 0
-        if last:
-            yield table.slice(0, last).combine_chunks(), np.cumsum(change[:last])
-            waiting = table.slice(last).combine_chunks().to_batches()
-    table = pa.Table.from_batches(waiting) if waiting else None
-    if table is not None and len(table):
-        yield table.combine_chunks(), np.cumsum(starts(table))
+        if sum(map(len, waiting)) >= rows:
+            yield from cut_up(pa.Table.from_batches(waiting), last=False)
+    if waiting:
+        yield from cut_up(pa.Table.from_batches(waiting), last=True)
 
 
 def spanning_links(group: np.ndarray, similar: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -116,13 +116,13 @@ def sketch_distance(percent: int) -> int:
 
 
 def link_sketches(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    for table, group in whole_groups(batches, ["bucket", "part"]):
+    for table, group in whole_groups(batches, ["bucket", "part"], BUCKET_ROWS):
         bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(len(table), -1)
         yield _links(table, *spanning_links(group, lambda a, b, bits=bits: np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= most))
 
 
 def link_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for table, group in whole_groups(batches, ["cluster", "part"]):
+    for table, group in whole_groups(batches, ["cluster", "part"], SET_ROWS // 4):
         sets = table["shingles"].combine_chunks()
         sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
         sizes = np.diff(sets.offsets.to_numpy())

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 SPACES = b" \t\n\v\f\r"
 #: Texts are handled in slices of about this many bytes and at most so many rows;
 #: a longer text forms a slice of its own.
-SLICE_BYTES, SLICE_ROWS = 2_000_000, 8192
+SLICE_BYTES, SLICE_ROWS = 1_000_000, 8192
 
 BASE = 0x5851F42D4C957F2D
 INVERSE = pow(BASE, -1, 2**64)

@@ -100,7 +100,7 @@ class Texts:
         feeds = np.flatnonzero(self.data == 10)
         starts = np.union1d(self.offsets[:-1], feeds + 1)
         starts = starts[starts < len(self.data)]
-        ends = np.append(starts[1:], len(self.data))
+        ends = np.append(starts, len(self.data))[1:]
         ends = ends - (self.data[ends - 1] == 10)
         full = ends > starts
         return starts[full], ends[full], self.text_of(starts[full])

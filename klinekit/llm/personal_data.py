@@ -170,7 +170,8 @@ def estimate(counts: list[tuple[str, dict[str, int], int]], rounds: int = 30) ->
 
 def fit_spans(documents: DataFrame) -> SpanModel:
     """Count the vote combinations over all documents and weigh the labelers."""
-    spans = with_candidates(documents.select("text"), "spans").select(F.explode("spans").alias("s"))
+    # An inner explode would push a filter on the spans below them, and so search every text again for each span.
+    spans = with_candidates(documents.select("text"), "spans").select(F.explode_outer("spans").alias("s")).where("s IS NOT NULL")
     rows = spans.groupBy("s.kind", *(F.col(f"s.{name}").alias(name) for name in FEATURES)).count().collect()
     return estimate(sorted(((KINDS[r["kind"]], {name: r[name] for name in FEATURES}, r["count"]) for r in rows), key=str))
 

@@ -79,14 +79,14 @@ _SHAPES = [
     r"[A-Za-z]{3} [0-9]{1,2} [0-9]{4}",                     # MMM d yyyy
     r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}",                      # M/d/yyyy
 ]
-_ANY_SHAPE = "^(" + "|".join(f"(?:{x})" for x in _SHAPES) + ")$"
+_ANY_SHAPE = "^(" + "|".join(f"(?:{x})" for x in _SHAPES) + r")\z"
 # Rewrites of the last two shapes into year-month-day order.
-_MONTH_NAME = r"^([A-Za-z]{3}) ([0-9]{1,2}) ([0-9]{4})$"
-_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_MONTH_NAME = r"^([A-Za-z]{3}) ([0-9]{1,2}) ([0-9]{4})\z"
+_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # One pattern over the rewritten text: year, month (digits or name), day, hour,
 # minute, second, fraction, zone.
 _CANONICAL = (r"^([0-9]{4})-([0-9]{1,2}|[A-Za-z]{3})-([0-9]{1,2})"
-              r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+              r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 
 
 def is_blank_time(col) -> Column:
@@ -109,7 +109,7 @@ def parse_time_text(col) -> Column:
     included, is invalid.
     """
     raw = _c(col)
-    digits = raw.rlike(r"^\p{Nd}+$")
+    digits = raw.rlike(r"^\p{Nd}+\z")
     number = F.translate(raw, _DIGITS_FROM, _DIGITS_TO).try_cast("bigint")
     from_number = F.when(number > F.lit(10 ** 11), number).otherwise(number * 1000)
 
@@ -132,6 +132,7 @@ def parse_time_text(col) -> Column:
     zone_m = F.substring(zone, 5, 2).try_cast("int")
     offset_ms = F.when(zone == "Z", F.lit(0)).when((zone_h < 24) & (zone_m < 60), (zone_h * 60 + zone_m) * S.MINUTE_MS * F.when(
         F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)))
-    from_text = F.when(raw.rlike(_ANY_SHAPE) & (hour < 24), F.unix_millis(ts) - offset_ms)
+    real = (hour < 24) & (F.coalesce(part(6), F.lit("00")) < "60")
+    from_text = F.when(raw.rlike(_ANY_SHAPE) & real, F.unix_millis(ts) - offset_ms)
 
     return F.when(is_blank_time(raw), F.lit(None).cast("bigint")).when(digits, from_number).otherwise(from_text).cast("bigint")

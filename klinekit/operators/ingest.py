@@ -153,7 +153,8 @@ def backfill_rows(symbols: DataFrame, stored: DataFrame, pages: DataFrame, now:
     used = plan.join(failed, "symbol", "left").where(
         F.col("first_failed_start").isNull() | (F.col("start_time") < F.col("first_failed_start"))
     ).select("symbol", "start_time", F.col("request_limit").alias("_planned_limit"))
-    ranged = finished_candles(parse_elements(pages.where(F.col("start_time").isNotNull())))
+    planned = pages.join(used.select("symbol", "start_time"), ["symbol", "start_time"], "left_semi")
+    ranged = finished_candles(parse_elements(planned))
     clipped = ranged.join(used, ["symbol", "start_time"]).where(
         (F.col("open_time") >= F.col("start_time"))
         & (F.col("open_time") < F.col("start_time") + F.col("_planned_limit").cast("bigint") * S.MINUTE_MS)
@@ -166,9 +167,8 @@ def new_keys_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidates whose key is not stored, with ``month``; the stored row always wins.
 
     Keys are compared on ``(symbol, open_time)`` only, so a stored row filed
-    under a wrong month still counts. ``symbol`` is a partition column and a
-    join key, so dynamic partition pruning limits the stored side to the
-    candidates' symbols.
+    under a wrong month still counts. The anti-join reads all of ``stored``;
+    callers with few candidates narrow it first.
     """
     keys = stored.select(*S.KEY)
     return with_month(candidates.join(keys, S.KEY, "left_anti")).select(*S.STORED_CANDLE.fieldNames())

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 from pyspark.sql.utils import AnalysisException
 
 from klinekit import schema as S
@@ -83,11 +84,17 @@ def append_new(spark: SparkSession, path: str, candidates: DataFrame) -> int:
 
     ``candidates`` holds one row per ``(symbol, open_time)`` with the 13 candle
     columns. The stored row always wins. Returns the number of rows appended.
-    The new rows are cut from their lineage first, so the count and the write
-    see the same rows and the anti-join is evaluated once.
+    Candidates and new rows are cut from their lineage, so that the count and
+    the write see the same rows. Of the stored rows only those of the candidates'
+    symbols and time span are read.
     """
-    stored = read_stored(spark, path)
-    new_rows = cut(ingest.new_keys_only(candidates, stored))
+    candidates = cut(candidates)
+    first, last = candidates.agg(F.min("open_time"), F.max("open_time")).first()
+    if first is None:
+        return 0
+    near = read_stored(spark, path).where(F.col("open_time").between(first, last)).join(
+        candidates.select("symbol").distinct(), "symbol", "left_semi")
+    new_rows = cut(ingest.new_keys_only(candidates, near))
     n = new_rows.count()
     if n:
         write_candles(new_rows, path)
@@ -99,7 +106,7 @@ def write_rejects(rejects: DataFrame, path: str, batch: str) -> None:
     batch replaces it, so replays do not duplicate rejects."""
     (
         rejects.withColumn("batch", F.lit(batch))
-        .coalesce(1)
+        .hint("rebalance")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch").parquet(path)
     )
@@ -126,6 +133,26 @@ class BackfillResult:
     finished: bool
 
 
+def _recorded_plan(spark: SparkSession, path: str, symbols: DataFrame, now: int, run_dir: str,
+                   symbols_per_round: int | None) -> DataFrame:
+    """The page plan of a backfill run with each symbol's ``round`` (from 1), made at the first start."""
+    start_path, plan_path = os.path.join(run_dir, "start"), os.path.join(run_dir, "plan")
+    if path_exists(spark, os.path.join(start_path, "_SUCCESS")):
+        planned = spark.read.parquet(start_path).first()["now"]
+        if planned != now:
+            raise ValueError(f"the backfill in {run_dir} was planned up to {planned}, not {now}; start a new run")
+    else:
+        spark.createDataFrame([(now,)], "now BIGINT").write.mode("overwrite").parquet(start_path)
+    if not path_exists(spark, os.path.join(plan_path, "_SUCCESS")):
+        pages = cut(ingest.backfill_pages(symbols, read_stored(spark, path), now))
+        # One row per configured symbol, so a single window can number them.
+        place = F.row_number().over(Window.orderBy("symbol")) - 1
+        number = F.floor(place / symbols_per_round) + 1 if symbols_per_round else F.lit(1)
+        rounds = pages.select("symbol").distinct().withColumn("round", number.cast("int"))
+        pages.join(rounds, "symbol").write.mode("overwrite").parquet(plan_path)
+    return spark.read.parquet(plan_path)
+
+
 def backfill(spark: SparkSession, path: str, symbols: DataFrame, pages: DataFrame, now: int,
              run_dir: str | None = None, symbols_per_round: int | None = None,
              max_rounds: int | None = None, rejects: str | None = None) -> BackfillResult:
@@ -134,34 +161,30 @@ def backfill(spark: SparkSession, path: str, symbols: DataFrame, pages: DataFram
     The page plan is written to ``run_dir`` at the first start and reused on
     every restart, so rows loaded before a stop do not shift the remaining
     pages. Symbols are processed in rounds of ``symbols_per_round`` (default:
-    all at once); each finished round leaves a marker and is skipped on
-    restart. An interrupted round is simply run again: its append is
+    all at once). The plan records each symbol's round, so a restart keeps the
+    rounds whatever size it names; each finished round leaves a marker and is
+    skipped. An interrupted round is simply run again: its append is
     insert-if-absent, so nothing is stored twice. ``max_rounds`` stops the run
-    early, as an operator would stop a long backfill.
+    early, as an operator would stop a long backfill. A restart with another
+    ``now`` is an error, because the plan would not reach it.
     """
     run_dir = run_dir or new_folder(spark, "backfill")
-    plan_path = os.path.join(run_dir, "plan")
-    if not path_exists(spark, os.path.join(plan_path, "_SUCCESS")):
-        stored = read_stored(spark, path)
-        ingest.backfill_pages(symbols, stored, now).write.mode("overwrite").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    plan_symbols = [r[0] for r in plan.select("symbol").distinct().orderBy("symbol").collect()]
-    size = symbols_per_round or max(len(plan_symbols), 1)
-    rounds = [plan_symbols[i:i + size] for i in range(0, len(plan_symbols), size)]
+    plan = _recorded_plan(spark, path, symbols, now, run_dir, symbols_per_round)
+    rounds = (plan.agg(F.max("round")).first()[0] or 0)
     appended, done_now = 0, 0
-    for k, group in enumerate(rounds):
+    for k in range(rounds):
         marker = os.path.join(run_dir, "rounds", f"{k:06d}")
         if path_exists(spark, os.path.join(marker, "_SUCCESS")):
             continue
         if max_rounds is not None and done_now >= max_rounds:
             return BackfillResult(run_dir, appended, False)
-        part = plan.where(F.col("symbol").isin(group))
+        part = plan.where(F.col("round") == k + 1).drop("round")
         stored = read_stored(spark, path)
         rows = ingest.backfill_rows(symbols, stored, pages, now, plan=part)
         appended += append_new(spark, path, rows.select(*S.CANDLE_COLUMNS))
-        read_pages = pages.where(F.col("symbol").isin(group) & F.col("start_time").isNotNull())
+        read_pages = pages.where(F.col("start_time").isNotNull()).join(part.select("symbol").distinct(), "symbol", "left_semi")
         write_rejects(feed.feed_rejects(read_pages), rejects or rejects_path(path), f"backfill-{k:06d}")
-        spark.createDataFrame([(k, len(group))], "round INT, symbols INT").write.mode("overwrite").parquet(marker)
+        spark.createDataFrame([(k,)], "round INT").write.mode("overwrite").parquet(marker)
         done_now += 1
     return BackfillResult(run_dir, appended, True)
 
@@ -188,7 +211,7 @@ def ingest_cycle(spark: SparkSession, path: str, symbols: DataFrame, pages: Data
     ensure_candle_table(spark, path)
     run_dir = run_dir or new_folder(spark, "cycle")
     backfill(spark, path, symbols, pages, now, run_dir=os.path.join(run_dir, "backfill"))
-    plan = spark.read.parquet(os.path.join(run_dir, "backfill", "plan"))
+    plan = spark.read.parquet(os.path.join(run_dir, "backfill", "plan")).drop("round")
     failed = ingest.failed_from(plan, pages).select("symbol")
     healthy = symbols.select("symbol").join(failed, "symbol", "left_anti")
     repair_recent(spark, path, pages, n, only_symbols=healthy)

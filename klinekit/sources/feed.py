@@ -18,17 +18,24 @@ from klinekit import schema as S
 # A decimal field: plain notation, at most 8 fractional digits.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,8})?|\.[0-9]{1,8})$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# The values of a compact JSON array as written, quotes included. Nested values
+# come in pieces, but only the last field may hold one.
+_JSON_VALUES = r'"(?:[^"\\]|\\.)*+"|[^,\[\]"]+'
 
 
-def _field_check(name: str, text: Column) -> tuple[Column, Column, str]:
-    """(typed value, is-valid, reason) for one element field."""
+def _field_check(name: str, text: Column, written: Column) -> tuple[Column, Column, str]:
+    """(typed value, is-valid, reason) for one element field; ``written`` is its JSON.
+
+    Times and counts must be JSON numbers, prices and volumes JSON strings.
+    """
+    quoted = F.coalesce(written.startswith('"'), F.lit(False))
     if name in S.INTEGER_COLUMNS:
         value = text.try_cast("bigint")
-        ok = text.isNotNull() & text.rlike(_INTEGER_TEXT) & value.isNotNull()
+        ok = text.isNotNull() & ~quoted & text.rlike(_INTEGER_TEXT) & value.isNotNull()
         return value, ok, f"{name} is not an integer"
     if name in S.DECIMAL_COLUMNS:
         value = text.try_cast(S.PRICE)
-        ok = text.isNotNull() & text.rlike(_DECIMAL_TEXT) & value.isNotNull()
+        ok = text.isNotNull() & quoted & text.rlike(_DECIMAL_TEXT) & value.isNotNull()
         return value, ok, f"{name} is not a decimal with at most 8 fractional digits that fits"
     return text, F.lit(True), ""
 
@@ -55,7 +62,7 @@ def parse_elements(pages: DataFrame) -> DataFrame:
     elements = parsed.select(
         "symbol", "page_id", "start_time", "request_limit", "fetched_at",
         F.posexplode("_elements").alias("pos", "raw"),
-    ).withColumn("_fields", F.from_json("raw", "array<string>"))
+    ).withColumns({"_fields": F.from_json("raw", "array<string>"), "_written": F.regexp_extract_all("raw", F.lit(_JSON_VALUES), 0)})
 
     fields = F.col("_fields")
     typed, reason = [], F.when(fields.isNull(), F.lit("element is not an array")).when(
@@ -63,7 +70,7 @@ def parse_elements(pages: DataFrame) -> DataFrame:
         F.concat(F.lit("expected 12 fields, got "), F.size(fields).cast("string")),
     )
     for i, name in enumerate(S.FEED_COLUMNS):
-        value, ok, why = _field_check(name, F.get(fields, i))
+        value, ok, why = _field_check(name, F.get(fields, i), F.get(F.col("_written"), i))
         typed.append(value.alias(name))
         if why:
             reason = reason.when(~ok, F.lit(why))
@@ -108,7 +115,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
 
     def open_time_of(element: Column) -> Column:
         text = F.get(F.from_json(element, "array<string>"), 0)
-        return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+        return F.when(text.rlike(_INTEGER_TEXT) & ~element.startswith('["'), text.try_cast("bigint"))
 
     return parsed.select(
         "symbol", "page_id", F.size("_e").cast("bigint").alias("n_rows"),

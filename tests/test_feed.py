@@ -54,3 +54,13 @@ def test_page_summary(spark):
     ])
     got = {r.page_id: (r.n_rows, r.first_open_time, r.last_open_time) for r in page_summary(pages).collect()}
     assert got == {1: (2, T0, T0 + 60_000), 4: (2, None, 5)}
+
+
+def test_json_types_are_checked(spark):
+    """Made-up replies with an unquoted price and with a quoted time."""
+    good = feed_row(T0)
+    price = good.replace('"', "", 2)
+    time = good.replace(str(T0), f'"{T0}"', 1)
+    pages = pages_df(spark, [(1, "AAA", None, 1000, T0 + 10**8, f"[{good},{price},{time}]")])
+    assert [r.pos for r in decode_feed_pages(pages).collect()] == [0]
+    assert {r.pos: r.reason.split()[0] for r in feed_rejects(pages).collect()} == {1: "open", 2: "open_time"}

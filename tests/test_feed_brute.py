@@ -45,10 +45,10 @@ def decode(pages):
             for name, v in zip(S.FEED_COLUMNS, e):
                 t = text(v)
                 if name in S.INTEGER_COLUMNS:
-                    ok &= t is not None and bool(INT.match(t)) and -2**63 <= int(t) < 2**63
+                    ok &= isinstance(v, int) and bool(INT.match(t)) and -2**63 <= int(t) < 2**63
                     vals[name] = int(t) if ok else None
                 elif name in S.DECIMAL_COLUMNS:
-                    ok &= t is not None and bool(DEC.match(t)) and abs(Decimal(t)) < Decimal(10) ** 20
+                    ok &= isinstance(v, str) and bool(DEC.match(t)) and abs(Decimal(t)) < Decimal(10) ** 20
                     vals[name] = Decimal(t) if ok else None
                 else:
                     vals[name] = t

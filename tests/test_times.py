@@ -12,7 +12,8 @@ CASES = [
     ("１７０４０６７２００", 1704067200000),
 ]
 INVALID = ["junk", " ", " 2024-01-01", "2024-02-30", "2024-13-45", "99999999999999999999",
-           "56017-09-11T06:40:00+03:00", "2024-01-01T00:00", "1/2/2024 10:00", "yesterday"]
+           "56017-09-11T06:40:00+03:00", "2024-01-01T00:00", "1/2/2024 10:00", "yesterday",
+           "2024-01-01\n", "1704067200\n", "Jan 2 2024\n", "2024-01-01 00:00:60", "2024-01-01T00:00:60Z"]
 
 
 def test_time_text(spark):

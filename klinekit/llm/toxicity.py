@@ -5,7 +5,8 @@ text is the mean of its words, and a linear softmax reads that mean. Vectors
 and softmax are trained together. A misspelling that training never saw still
 shares most n-gram vectors with the word it stands for.
 
-A null or empty text gets the score of a text without evidence.
+A null or empty text gets the score of a text without evidence. Training takes
+a few thousand labelled texts; from some hundred it learns them by heart.
 """
 
 from __future__ import annotations

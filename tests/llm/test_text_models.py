@@ -39,16 +39,16 @@ def test_toxicity_of_unseen_misspellings(spark):
     rng = random.Random(9)
     plain, rude = words(rng, "abcdefghijklmnop", 400), ["grumblefoot", "snotwaffle", "dunderclod", "blatherskite", "muckspout", "fopdoodle"]
     rows = []
-    for k in range(900):
+    for k in range(3300):
         text = rng.choices(plain, k=25)
         if k % 3 == 0:
             word = rng.choice(rude)
-            text[rng.randrange(25)] = word if k < 600 else word + rng.choice("xyz")
+            text[rng.randrange(25)] = word if k < 3000 else word + rng.choice("xyz")
         rows.append((k, " ".join(text), int(k % 3 == 0)))
-    documents = spark.createDataFrame([row[:2] for row in rows[:600]], "doc_id long, text string")
-    labels = spark.createDataFrame([*((k, y) for k, _, y in rows[:600]), (None, 1), (3, None)], "doc_id long, toxic int")
-    found = scored(spark, [row[:2] for row in rows[600:]], toxicity("text", fit_toxicity(documents, labels)))
-    assert sum((found[k] >= 0.5) == y for k, _, y in rows[600:]) >= 285
+    documents = spark.createDataFrame([row[:2] for row in rows[:3000]], "doc_id long, text string")
+    labels = spark.createDataFrame([*((k, y) for k, _, y in rows[:3000]), (None, 1), (3, None)], "doc_id long, toxic int")
+    found = scored(spark, [row[:2] for row in rows[3000:]], toxicity("text", fit_toxicity(documents, labels)))
+    assert sum((found[k] >= 0.5) == y for k, _, y in rows[3000:]) >= 285
     assert all(0 <= score <= 1 for score in found.values())
 
 

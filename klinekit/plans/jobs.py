@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
-from pyspark.sql.utils import AnalysisException
 
 from klinekit import schema as S
 from klinekit.checkpoints import cut, new_folder
@@ -71,11 +71,12 @@ def write_candles(rows: DataFrame, path: str, mode: str = "append") -> None:
 def ensure_candle_table(spark: SparkSession, path: str) -> DataFrame:
     """Create an empty candle table at ``path`` if none exists; keep existing rows.
 
-    Returns the table's rows afterwards. Running it again changes nothing.
+    A file without rows carries the schema, so any reader finds the columns
+    before the first append. Returns the table's rows afterwards. Running it
+    again changes nothing.
     """
     if not path_exists(spark, path):
-        empty = spark.createDataFrame([], S.STORED_CANDLE)
-        write_candles(empty, path, mode="errorifexists")
+        spark.createDataFrame([], S.STORED_CANDLE).write.parquet(path)
     return read_stored(spark, path)
 
 
@@ -247,17 +248,30 @@ def compact_closed_months(spark: SparkSession, path: str, now: int) -> DataFrame
 def dedupe_stored_candles(spark: SparkSession, path: str) -> DataFrame:
     """Rewrite the partitions holding repeated keys so each key occurs once.
 
-    Only ``(symbol, month)`` partitions with a repeated key are rewritten.
+    Only ``(symbol, month)`` partitions with a repeated key are rewritten, also
+    where a key was filed under two months. Partitions that lose all their rows
+    are emptied last, so a run stopped at any point has lost no minute and can
+    be run again.
     """
     stored = read_stored(spark, path)
-    repeated = stored.groupBy(*PARTITIONS, "open_time").count().where("count > 1").select(*PARTITIONS).distinct()
-    affected = stored.join(repeated, PARTITIONS, "left_semi")
-    fixed = cut(dedupe_stored(affected))
+    months = stored.groupBy(*S.KEY).agg(F.count("*").alias("n"), F.collect_set("month").alias("months")).where("n > 1")
+    repeated = cut(months.select("symbol", F.explode("months").alias("month")).distinct())
+    fixed = cut(dedupe_stored(stored.join(repeated, PARTITIONS, "left_semi")))
     if fixed.limit(1).count():
         _replace_partitions(spark, path, fixed, "dedupe")
+        _empty_partitions(spark, path, repeated.join(fixed, PARTITIONS, "left_anti"))
     return read_stored(spark, path)
 
 
+def _empty_partitions(spark: SparkSession, path: str, partitions: DataFrame) -> None:
+    """Overwrite each of the few ``partitions`` with a file without rows."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    files = spark.read.schema(S.STORED_CANDLE).parquet(path).select(*PARTITIONS, folder.alias("folder"))
+    empty = spark.createDataFrame([], S.STORED_CANDLE).drop(*PARTITIONS)
+    for row in files.join(partitions, PARTITIONS, "left_semi").select("folder").distinct().toLocalIterator():
+        empty.write.mode("overwrite").parquet(unquote(row["folder"]))
+
+
 # Rollup tables ---------------------------------------------------------------------
 
 ROLLUP_PARTITIONS = ["symbol", "month"]
@@ -304,7 +318,7 @@ def merge_rollups(spark: SparkSession, candle_path: str, rollup_path: str, touch
     minutes = minutes.withColumn("_bucket", bucket_start("open_time", width_ms)).join(
         buckets, ["symbol", "_bucket"], "left_semi").drop("_bucket")
     fresh = rollup_stored(minutes, width_ms)
-    try:
+    if path_exists(spark, rollup_path):
         existing = read_rollup_table(spark, rollup_path)
         months = buckets.select("symbol", month_of("_bucket").alias("month")).distinct()
         keep = (
@@ -314,7 +328,7 @@ def merge_rollups(spark: SparkSession, candle_path: str, rollup_path: str, touch
             .select(*S.ROLLUP.fieldNames())
         )
         merged = keep.unionByName(fresh)
-    except AnalysisException:
+    else:
         merged = fresh
     staging = new_folder(spark, "rollup-merge")
     _write_rollup(merged, staging, "overwrite")

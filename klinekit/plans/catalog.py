@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from klinekit import schema as S
-from klinekit.operators import coverage, dedupe, ingest, ranges, rollup
+from klinekit.operators import coverage, dedupe, ingest, ranges, rollup, series
 from klinekit.plans import requests as R
 from klinekit.sources import feed
 from klinekit.sources.tables import (
@@ -216,6 +216,18 @@ def drop_empty_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.incomplete_buckets_of_stored(_scan(spark, table_path(folder, "candle_store")), S.HOUR_MS)
 
 
+def regular_minute_series(spark: SparkSession, folder: str) -> DataFrame:
+    return series.regular_minute_series(_stored(spark, folder))
+
+
+def rolling_day_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    return series.rolling_day_ticker(_stored(spark, folder))
+
+
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return series.return_correlations(rollup_hourly(spark, folder))
+
+
 # Requests ------------------------------------------------------------------------------
 
 def normalize_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,8 +45,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into training sequences."""
-    return pack(docs)
+    """Pack the tokens of all documents into training sequences, in the order in which they were written.
+
+    Spark reads large files first, so the rows are sorted by their place in
+    the files; ``docs`` must therefore come straight from written files. Part
+    numbers may outgrow their leading zeros and are compared as numbers.
+    """
+    file = F.col("_metadata.file_name")
+    number = lambda pattern: F.regexp_extract(file, pattern, 1).try_cast("long")
+    return pack(docs.orderBy(number(r"^part-(\d+)"), number(r"-c(\d+)\."), file, F.col("_metadata.row_index")))
 
 
 STAGES = [

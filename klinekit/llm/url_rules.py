@@ -27,8 +27,8 @@ ALLOW, BLOCK = "allow", "block"
 #: The index travels to every executor, so the number of rules is bounded.
 MAX_RULES = 200_000
 
-#: Sites that only serve advertising or spam, under any domain.
-SPAM_SITES = ("ads-track.*/", "cheap-pills.*/", "free-bets.*/", "spam-farm.*/")
+#: Sites that only serve advertising, gambling, adult content or spam, under any domain.
+SPAM_SITES = ("ads-track.*/", "adult-*", "casino-*", "cheap-pills.*/", "free-bets.*/", "spam-farm.*/")
 
 TOKEN = re.compile(r"[A-Za-z0-9]+")
 _LOWER = {upper: upper + 32 for upper in range(65, 91)}

@@ -2,7 +2,7 @@
 
 import random
 
-from klinekit.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls
+from klinekit.llm.url_rules import ALLOW, BLOCK, SPAM_SITES, UrlRule, judge_urls
 
 RULES = [UrlRule("net/"), UrlRule("example.net/en/", ALLOW), UrlRule("example.com/de/"), UrlRule("org/fr/", ALLOW), UrlRule("shop-*.org/"), UrlRule("a.org/x", ALLOW)]
 
@@ -50,3 +50,11 @@ def test_higher_rank_wins_and_empty_inputs(spark):
     assert judge_urls(pages, ranked).first()["url_verdict"]["rule"] == "net/"
     assert judge_urls(pages, []).first()["url_verdict"]["verdict"] == ALLOW
     assert judge_urls(pages.where("false"), ranked).count() == 0
+
+
+def test_spam_sites_are_blocked_under_any_domain(spark):
+    sites = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
+    urls = [(f"https://{before}{site}.example.{end}/en/1", BLOCK) for site in sites for before in ("", "m.") for end in ("com", "org")]
+    urls += [("https://casino-win.example.com", BLOCK), ("https://news.example.com/casino-win", ALLOW), ("https://adulthood.example.org/", ALLOW)]
+    judged = judge_urls(spark.createDataFrame(urls, "url string, expected string"), map(UrlRule, SPAM_SITES))
+    assert [r["url"] for r in judged.where("url_verdict.verdict != expected").collect()] == []

@@ -1,19 +1,35 @@
 """Interleaved sources must never stray a whole block from their weights."""
 
+from itertools import islice
+
 import pytest
 from pyspark.errors import PySparkException
 
-from klinekit.llm.mixing import PERIOD, in_mixed_order, mix, schedule, shares, tempered_weights
+from klinekit.llm.mixing import in_mixed_order, mix, schedule, stretches, tempered_weights, whole_weights
 
 
-def test_schedule_stays_within_one_block():
-    slots = shares({"a": 5, "b": 3, None: 1, "c": 0.001})
-    seen = dict.fromkeys(slots, 0)
-    assert sum(slots.values()) == PERIOD and slots["c"] == 1
-    for source, block, slot in schedule(slots):
-        assert block == seen[source]
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, None: 1, "c": 0.001}, {"large": 9.5} | {f"s{k}": 1 + k / 97 for k in range(19)}])
+def test_schedule_stays_within_one_block_of_the_exact_weights(weights):
+    whole = list(whole_weights(weights).values())
+    total, seen = sum(whole), [0] * len(whole)
+    for turn, (source, block, slot) in enumerate(islice(schedule(whole, [10**9] * len(whole)), 100_000)):
+        assert block == seen[source] and slot == turn
         seen[source] += 1
-        assert all(abs(seen[s] - (slot + 1) * n / PERIOD) < 1 for s, n in slots.items())
+        assert all(abs(n * total - (slot + 1) * w) < total for n, w in zip(seen, whole, strict=True))
+
+
+def test_stretches_resume_the_schedule():
+    weights, blocks = [7, 2, 5], [40, 90, 0]
+    whole = list(schedule(weights, blocks))
+    assert len(whole) == 130
+    parts = [list(islice(schedule(weights, blocks, done, slot), 50)) for slot, done in stretches(weights, blocks, 50)]
+    assert sum(parts, []) == whole
+
+
+def test_many_sources(spark):
+    documents = spark.range(10_000).selectExpr("id AS doc_id", "concat('s', id % 5000) AS source")
+    placed = mix(documents, tempered_weights(documents))
+    assert placed.select("doc_id").distinct().count() == placed.select("mix_position").distinct().count() == 10_000
 
 
 def test_documents_follow_the_weights_and_none_is_lost(spark):

@@ -1,11 +1,13 @@
 """Language identification with bit-sliced Bloom filters of n-grams.
 
 Every slot of the filter table is a bitmask with one bit per language, so the
-AND of an n-gram's slots names all languages whose n-gram sets hold it. A
-text's hits per language, less those its filter yields by chance, decide.
+AND of an n-gram's slots names all languages whose n-gram sets hold it. The
+masks consist of as many 64-bit words as the languages need. A text's hits per
+language, less those its filter yields by chance, decide.
 
-A text that is null or has no letter gets ``und`` and score 0. Ties go to the
-language whose name sorts first.
+A text that is null or has no letter gets ``und`` and score 0, as does every
+text when there was no language to learn. Ties go to the language whose name
+sorts first.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from klinekit.llm.textarrays import Texts, in_slices, mix, struct
-from klinekit.llm.training import MAX_CHARS, MAX_ROWS, sample
+from klinekit.llm.training import MAX_CHARS, MAX_ROWS, sample_each
 
 UNKNOWN = "und"
-MAX_LANGUAGES = 64
+WORD_BITS = 64
+#: Slots of the filter table, shared by the words of the masks, but each word has at least the second number.
+SLOTS, LEAST_SLOTS = 1 << 21, 1 << 18
 GRAM_BYTES = 3
 
 
@@ -36,29 +40,34 @@ def grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit-sliced filters: ``slots[i]`` has bit ``l`` set if language ``l`` uses slot ``i``."""
+    """Bit-sliced filters: ``slots[w, i]`` has bit ``b`` set if language ``64 * w + b`` uses slot ``i``."""
 
     languages: list[str]
     slots: np.ndarray
     chance: np.ndarray
 
-    def probe(self, hashes: np.ndarray) -> np.ndarray:
-        """Bitmask of the languages that hold each n-gram."""
-        size = np.uint64(len(self.slots) - 1)
-        return self.slots[hashes & size] & self.slots[(hashes >> np.uint64(21)) & size] & self.slots[(hashes >> np.uint64(42)) & size]
+    def probe(self, hashes: np.ndarray, word: int) -> np.ndarray:
+        """Bitmask of the languages of one word that hold each n-gram."""
+        slots = self.slots[word]
+        size = np.uint64(len(slots) - 1)
+        return slots[hashes & size] & slots[(hashes >> np.uint64(21)) & size] & slots[(hashes >> np.uint64(42)) & size]
 
     def decide(self, column: pa.Array) -> pa.Array:
         texts = Texts(column, lower=True)
         hashes, text = grams(texts)
-        masks, total = self.probe(hashes), np.bincount(text, minlength=texts.n)
-        hits = np.stack([np.bincount(text[(masks >> np.uint64(k)) & np.uint64(1) == 1], minlength=texts.n) for k in range(len(self.languages))], axis=1)
+        total, hits = np.bincount(text, minlength=texts.n), np.zeros((texts.n, len(self.languages)), dtype=np.int64)
+        for k in range(len(self.languages)):
+            word, bit = divmod(k, WORD_BITS)
+            if bit == 0:
+                masks = self.probe(hashes, word)
+            hits[:, k] = np.bincount(text[(masks >> np.uint64(bit)) & np.uint64(1) == 1], minlength=texts.n)
         real = np.maximum(hits - total[:, None] * self.chance, 0) / (1 - self.chance)
         best = real.argmax(axis=1)
         score = real[np.arange(texts.n), best] / np.maximum(real.sum(axis=1), 1e-9)
         return struct(lang=pa.array(self.languages).take(pa.array(best)).cast(pa.string()), score=np.clip(score, 0, 1))
 
 
-def build_filters(texts: pa.Array, languages: pa.Array, slots: int = 1 << 21, share: float = 0.5) -> LanguageFilters:
+def build_filters(texts: pa.Array, languages: pa.Array, slots: int = SLOTS, share: float = 0.5) -> LanguageFilters:
     """Filters of the n-grams that are typical of each language.
 
     An n-gram enters a language's set when it is at least ``share`` times as
@@ -66,8 +75,10 @@ def build_filters(texts: pa.Array, languages: pa.Array, slots: int = 1 << 21, sh
     foreign texts quote do not count.
     """
     names = sorted(set(languages.to_pylist()))
-    if not names or len(names) > MAX_LANGUAGES:
-        raise ValueError(f"the filters hold 1 to {MAX_LANGUAGES} languages, not {len(names)}")
+    words = -(-len(names) // WORD_BITS)
+    if not names:
+        return LanguageFilters([], np.zeros((0, slots), dtype=np.uint64), np.zeros(0))
+    slots = max(slots >> (words - 1).bit_length(), min(slots, LEAST_SLOTS))
     found = []
     for k, name in enumerate(names):
         part = texts.filter(pc.equal(languages, name))
@@ -79,11 +90,12 @@ def build_filters(texts: pa.Array, languages: pa.Array, slots: int = 1 << 21, sh
     first = np.flatnonzero(np.diff(hashes, prepend=hashes[:1] + np.uint64(1)) != 0)
     most = np.repeat(np.maximum.reduceat(rates, first), np.diff(first, append=len(hashes))) if len(hashes) else rates
     typical = rates >= share * most
-    table = np.zeros(slots, dtype=np.uint64)
+    table = np.zeros((words, slots), dtype=np.uint64)
+    word, bit = np.divmod(owners[typical], np.uint64(WORD_BITS))
     for shift in (0, 21, 42):
         at = (hashes[typical] >> np.uint64(shift)) & np.uint64(slots - 1)
-        np.bitwise_or.at(table, at, np.uint64(1) << owners[typical])
-    fill = np.array([np.mean((table >> np.uint64(k)) & np.uint64(1)) for k in range(len(names))])
+        np.bitwise_or.at(table, (word, at), np.uint64(1) << bit)
+    fill = np.array([np.mean((table[k // WORD_BITS] >> np.uint64(k % WORD_BITS)) & np.uint64(1)) for k in range(len(names))])
     return LanguageFilters(names, table, fill**3)
 
 
@@ -94,14 +106,17 @@ def _pieces(column: pa.Array) -> list[pa.Array]:
 
 
 def fit_languages(documents: DataFrame, max_rows: int = MAX_ROWS) -> LanguageFilters:
-    """Learn from about ``max_rows`` of the documents that have a language and a text."""
+    """Learn from about ``max_rows`` of the documents that have a language and a text, rare languages included."""
     known = documents.where(F.col("lang").isNotNull() & (F.length("text") <= MAX_CHARS)).select("doc_id", "text", "lang")
-    rows = sample(known, "doc_id", max_rows).orderBy("doc_id").toArrow()
+    rows = sample_each(known, "doc_id", "lang", max_rows).orderBy("doc_id").toArrow()
     return build_filters(rows["text"], rows["lang"])
 
 
 def language(text: Column | str, filters: LanguageFilters) -> Column:
     """Struct of the language of a text (``lang``) and the share of hits that speak for it (``score``)."""
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    if not filters.languages:
+        return unknown
     text = F.col(text) if isinstance(text, str) else text
     decided = arrow_udf(lambda column: in_slices(filters.decide, column), "lang string, score double")(text)
-    return F.when(text.rlike(r"\p{L}"), decided).otherwise(F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
+    return F.when(text.rlike(r"\p{L}"), decided).otherwise(unknown)

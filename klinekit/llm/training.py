@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: A sample holds about this many texts; longer texts than MAX_CHARS are not used for training.
 MAX_ROWS, MAX_CHARS = 4000, 100_000
+#: Rows that a sample by group takes of each group at least, on average, if it has them.
+GROUP_ROWS = 20
 
 
 def fold(key: Column | str, folds: int) -> Column:
@@ -25,6 +27,17 @@ def sample(rows: DataFrame, key: str, max_rows: int = MAX_ROWS) -> DataFrame:
     return rows if n <= max_rows else rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 40)) < (1 << 40) * max_rows // n)
 
 
+def sample_each(rows: DataFrame, key: str, group: str, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Like :func:`sample`, but every value of ``group`` gets an equal part of ``max_rows``; smaller groups stay whole."""
+    sizes = {r[group]: r["count"] for r in rows.groupBy(group).count().collect()}
+    if sum(sizes.values()) <= max_rows:
+        return rows
+    part = max(max_rows // len(sizes), GROUP_ROWS)
+    limits = rows.sparkSession.createDataFrame([(name, (1 << 40) * part // max(n, part)) for name, n in sizes.items()], f"`{group}` string, _limit long")
+    place = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 40))
+    return rows.join(F.broadcast(limits), group).where(place < F.col("_limit")).select(*rows.columns)
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_ROWS,
                    metadata: Column | None = None) -> pa.Table:
     """A bounded sample of ``labels`` with their texts: columns ``text``,

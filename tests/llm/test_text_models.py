@@ -35,6 +35,29 @@ def test_language(spark):
     assert {found[k]["lang"] for k in (9001, 9002, 9003)} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    rng = random.Random(12)
+    vocabulary = {f"l{k:03}": words(rng, "abcdefghijklmnopqrstuvwxyz", 60) for k in range(150)}
+    rows = [(k, " ".join(rng.choices(vocabulary[name], k=30)), name) for k, name in enumerate(sorted(vocabulary) * 8)]
+    filters = fit_languages(spark.createDataFrame(rows[:1050], "doc_id long, text string, lang string"))
+    found = scored(spark, [row[:2] for row in rows[1050:]], language("text", filters))
+    assert sum(found[k]["lang"] == name for k, _, name in rows[1050:]) >= 147
+
+
+def test_no_language_to_learn(spark):
+    documents = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
+    for known in (documents, documents.where("false")):
+        assert documents.select(language("text", fit_languages(known)).alias("found")).first()["found"] == ("und", 0.0)
+
+
+def test_rare_language_in_a_large_table(spark):
+    common = spark.range(20_000).selectExpr("id AS doc_id", "'plain common words' AS text", "'aa' AS lang")
+    rare = spark.createDataFrame([(20_000 + k, "zyxo quvi wozz", "zz") for k in range(2)], common.schema)
+    filters = fit_languages(common.union(rare), max_rows=100)
+    assert filters.languages == ["aa", "zz"]
+    assert rare.select(language("text", filters)["lang"].alias("lang")).first()["lang"] == "zz"
+
+
 def test_toxicity_of_unseen_misspellings(spark):
     rng = random.Random(9)
     plain, rude = words(rng, "abcdefghijklmnop", 400), ["grumblefoot", "snotwaffle", "dunderclod", "blatherskite", "muckspout", "fopdoodle"]

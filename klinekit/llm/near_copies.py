@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from klinekit.checkpoints import cut
+from klinekit.checkpoints import cut, new_folder
 from klinekit.llm.grouping import components, in_blocks, spanning_links, whole_groups
 from klinekit.llm.textarrays import Texts, in_slices, mix, struct
 
@@ -151,9 +151,9 @@ def _links(table: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
 
-def with_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def with_ids(rows: DataFrame, ids: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
     """Semi- or anti-join of ``rows`` with a checkpointed column of ids, broadcast only if they are few."""
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, how)
 
 
 def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -193,6 +193,18 @@ def near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
 
 def drop_near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The documents without those that :func:`near_copies` does not keep; all columns stay."""
-    dropped = cut(near_copies(documents, words, percent).where(~F.col("kept")).select("doc_id").distinct())
-    return with_ids(documents, dropped, "left_anti")
+    """The documents with one row left of each component of near copies; all columns stay.
+
+    That is the row with the smallest ``doc_id``. Rows count by themselves,
+    whether their ``doc_id`` is missing or repeated, so they are written once
+    with a key of their own.
+    """
+    spark = documents.sparkSession
+    path = new_folder(spark, "rows")
+    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_component"))
+    members = cut(found.join(rows.select("_row", "doc_id"), "_row"))
+    first = members.groupBy("_component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    dropped = cut(members.select("_row").join(first.select(F.col("first._row").alias("_row")), "_row", "left_anti"))
+    return with_ids(rows, dropped, "left_anti", "_row").select(*documents.columns)

@@ -70,3 +70,10 @@ def test_rows_without_id_and_empty_table(spark):
     found = sorted((str(r["doc_id"]), r["component_id"], r["kept"]) for r in near_copies(documents).collect())
     assert found == [("2", 2, True), ("3", 2, False), ("3", 2, False), ("None", None, True), ("None", None, True)]
     assert near_copies(documents.where("false")).count() == 0 == drop_near_copies(documents.where("false")).count()
+
+
+def test_one_row_of_each_group_stays_without_unique_ids(spark):
+    copy, other = "a b c d e f", "u v w x y z"
+    rows = [(1, copy), (1, copy), (2, copy), (2, other), (None, copy), (None, "k l m n o p"), (None, "k l m n o p"), (3, None), (3, None)]
+    stay = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, stay))) == sorted(map(str, [(1, copy), (2, other), (None, "k l m n o p"), (3, None), (3, None)]))

@@ -8,8 +8,7 @@ bucket are. What passes is confirmed on the full sets, and confirmed links
 form the components.
 
 With 32 bands of 4 samples, a pair at the threshold of 0.8 shares no band once
-in 20 million cases; the bitmaps turn away about one such pair in 10,000, and
-then only if no other text links the two.
+in 20 million cases; the bitmaps turn away fewer such pairs than that.
 
 A text without words has an empty set and is linked with nothing, as is a row
 without a ``doc_id``. Rows that repeat a ``doc_id`` are judged one by one.
@@ -33,7 +32,7 @@ SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
 SAMPLES, BANDS, BAND_SAMPLES = 256, 32, 4
 SKETCH_BITS = 1024
 #: Bitmaps may show this much less similarity than asked for, as samples vary.
-SKETCH_MARGIN = 0.12
+SKETCH_MARGIN = 0.17
 #: Members of a bucket, and full sets, that one task compares at most (twice that, for two blocks).
 BUCKET_ROWS, SET_ROWS = 20_000, 2_000
 #: Below this many ids, a list of ids is broadcast instead of shuffling the texts.

@@ -1,8 +1,10 @@
 """Components of near copies against comparing all pairs of texts."""
 
+import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from klinekit.llm import near_copies as module
@@ -77,3 +79,15 @@ def test_one_row_of_each_group_stays_without_unique_ids(spark):
     rows = [(1, copy), (1, copy), (2, copy), (2, other), (None, copy), (None, "k l m n o p"), (None, "k l m n o p"), (3, None), (3, None)]
     stay = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, map(tuple, stay))) == sorted(map(str, [(1, copy), (2, other), (None, "k l m n o p"), (3, None), (3, None)]))
+
+
+def test_sketches_lose_no_more_pairs_than_the_bands():
+    """For sets at the threshold: two toggled bits for every sample that differs."""
+    n, bits, p = module.SAMPLES, module.SKETCH_BITS, module.SIMILARITY_PERCENT / 100
+    most, k, lost = module.sketch_distance(module.SIMILARITY_PERCENT), np.arange(module.SKETCH_BITS + 1), 0.0
+    odd = (k == 0).astype(float)
+    for differ in range(n + 1):
+        lost += math.comb(n, differ) * (1 - p) ** differ * p ** (n - differ) * odd[most + 1 :].sum()
+        for _ in range(2):
+            odd = np.append(0, (odd * (bits - k) / bits)[:-1]) + np.append((odd * k / bits)[1:], 0)
+    assert lost <= (1 - p**module.BAND_SAMPLES) ** module.BANDS

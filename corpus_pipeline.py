@@ -20,13 +20,13 @@ from klinekit.llm.near_copies import drop_near_copies
 from klinekit.llm.packing import pack
 from klinekit.llm.personal_data import fit_spans, redact
 from klinekit.llm.quality import fit_quality, quality
-from klinekit.llm.queries import GOOD
+from klinekit.llm.queries import GOOD, length_class
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    model = fit_quality(docs, spark.read.parquet(os.path.join(sf_dir, "labels.parquet")))
-    return docs.where(quality("text", model) >= GOOD)
+    model = fit_quality(docs, spark.read.parquet(os.path.join(sf_dir, "labels.parquet")), metadata=length_class())
+    return docs.where(quality("text", model, length_class()) >= GOOD)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

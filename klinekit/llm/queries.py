@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from klinekit.llm.language import fit_languages, language
@@ -25,6 +25,11 @@ SITE_RULES = (UrlRule("net/", BLOCK, 1), UrlRule("example.net/en/", ALLOW, 1), U
 GOOD = 0.7
 
 
+def length_class() -> Column:
+    """What the tables tell of a document besides its text: its number of characters, in half powers of two."""
+    return F.coalesce(F.concat(F.lit("chars="), F.floor(2 * F.log2(1 + F.col("n_chars"))).cast("string")), F.lit(""))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
@@ -95,6 +100,6 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learnt from three quarters of the labels."""
     documents, held_out = _table(spark, folder, "documents"), fold("doc_id", 4) == 2
-    model = fit_quality(documents, _table(spark, folder, "labels").where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), quality("text", model).alias("score"))
+    model = fit_quality(documents, _table(spark, folder, "labels").where(~held_out), metadata=length_class())
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality("text", model, length_class()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -1,5 +1,6 @@
 """Held-out accuracy of the language, toxicity and quality models on texts made up for the test."""
 
+import os
 import random
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from klinekit.llm.language import fit_languages, language
 from klinekit.llm.quality import fit_quality, quality
+from klinekit.llm.queries import document_quality
 from klinekit.llm.toxicity import fit_toxicity, toxicity
 
 ODD = [(9001, None), (9002, ""), (9003, "123 ... !"), (9004, "word " * 60_000), (9004, "word " * 60_000)]
@@ -89,6 +91,15 @@ def test_quality_from_pairs_of_features(spark):
     assert all(0 <= score <= 1 for score in found.values())
 
 
+def test_quality_from_the_stored_length(spark, tmp_folder):
+    """All texts are the same, so only the stored number of characters tells them apart."""
+    documents = spark.range(600).selectExpr("id AS doc_id", "'some plain words' AS text", "IF(id % 2 = 0, 5000, 50) AS n_chars")
+    documents.write.parquet(os.path.join(tmp_folder, "documents.parquet"))
+    documents.selectExpr("doc_id", "int(n_chars = 5000) AS quality").write.parquet(os.path.join(tmp_folder, "labels.parquet"))
+    found = document_quality(spark, tmp_folder)
+    assert found.where("predicted = int(doc_id % 2 = 0)").count() == 600
+
+
 @pytest.mark.parametrize(("fit", "score", "label"), [(fit_toxicity, toxicity, "toxic"), (fit_quality, quality, "quality")])
 def test_without_labels(spark, fit, score, label):
     documents = spark.createDataFrame([(1, "some text")], "doc_id long, text string")

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from klinekit.checkpoints import new_folder
+from klinekit.llm.alignment import align_tokens, with_pair_counts
 from klinekit.llm.language import fit_languages, language
 from klinekit.llm.line_rules import LineRules, fails_base, keeps, line_report
 from klinekit.llm.mixing import mix, tempered_weights
@@ -103,3 +105,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(documents, _table(spark, folder, "labels").where(~held_out), metadata=length_class())
     scored = documents.select("doc_id", held_out.alias("held_out"), quality("text", model, length_class()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how common its linked pairs of ids are."""
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = align_tokens(_table(spark, folder, "documents")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", groups, "pairs", "times")
+    path = new_folder(spark, "aligned")
+    aligned.write.parquet(path)
+    return with_pair_counts(spark.read.parquet(path)).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

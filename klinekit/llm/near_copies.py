@@ -198,12 +198,14 @@ def drop_near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     whether their ``doc_id`` is missing or repeated, so they are written once
     with a key of their own.
     """
-    spark = documents.sparkSession
+    spark, row = documents.sparkSession, "_row"
+    while row in documents.columns:
+        row += "_"
     path = new_folder(spark, "rows")
-    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    documents.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    found = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_component"))
-    members = cut(found.join(rows.select("_row", "doc_id"), "_row"))
-    first = members.groupBy("_component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
-    dropped = cut(members.select("_row").join(first.select(F.col("first._row").alias("_row")), "_row", "left_anti"))
-    return with_ids(rows, dropped, "left_anti", "_row").select(*documents.columns)
+    found = near_copies(rows.select(F.col(row).alias("doc_id"), "text"), words, percent).select(F.col("doc_id").alias("row"), F.col("component_id").alias("component"))
+    members = cut(found.join(rows.select(F.col(row).alias("row"), "doc_id"), "row"))
+    first = members.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    dropped = cut(members.select("row").join(first.select(F.col("first.row").alias("row")), "row", "left_anti")).withColumnRenamed("row", row)
+    return with_ids(rows, dropped, "left_anti", row).select(*documents.columns)

@@ -13,7 +13,8 @@ greatest inner product. Scores are integers and exact.
 
 Vectors that are null, or hold a null or a value that is not finite, take no
 part. Shorter vectors count as padded with zeros. Equal scores go to the
-smaller ``vec_id``.
+smaller ``vec_id``. Stored rows that repeat a ``vec_id`` are separate answers;
+queries that do are one query, with the smallest of their vectors.
 """
 
 from __future__ import annotations
@@ -84,15 +85,13 @@ class MTree:
             if bounds[p] > reach + slack:
                 break
             rows, far = self.pages[p]
-            rows = rows[np.abs(to_route[p] - far) <= reach + slack]
+            rows = rows[(np.abs(to_route[p] - far) <= reach + slack) & (self.ids[rows] != own_id)]
             scores = self.vectors[rows] @ query
             if len(best) == k:
                 close = scores >= best[0][0]
                 rows, scores = rows[close], scores[close]
-            top = np.lexsort((self.ids[rows], -scores))[: k + 1]
+            top = np.lexsort((self.ids[rows], -scores))[:k]
             for score, vec_id in zip(scores[top].tolist(), self.ids[rows[top]].tolist(), strict=True):
-                if vec_id == own_id:
-                    continue
                 if len(best) < k:
                     heapq.heappush(best, (score, -vec_id))
                 elif (score, -vec_id) > best[0]:
@@ -119,6 +118,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
     vectors, queries = (x.where(F.col("vector").isNotNull() & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "vector") for x in (vectors, queries))
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     n, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     m, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = max(width or 0, query_width or 0, 1)

@@ -35,7 +35,7 @@ SENTENCE_COST, INNER_COST = 8, 64
 #: Long stretches without a sentence end may be cut every so many tokens.
 INNER_STEP = 256
 #: Tokens that are packed together, and distinct words whose tokens are remembered.
-BLOCK_TOKENS, KNOWN_WORDS = 1_000_000, 1_000_000
+BLOCK_TOKENS, KNOWN_WORDS = 1_000_000, 300_000
 #: Stands for the end of a text among its words: no word holds a line feed.
 TEXT_END, TEXT_END_ID = "\n", 0xFFFFFFFF
 
@@ -58,14 +58,15 @@ class WordTokenizer:
         # Units come lower-cased, composed and apart, so the same model can skip those steps.
         self.units.normalizer = normalizers.Sequence([])
         self.units.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._forget()
+        self.forget()
         n = max(self.tokenizer.get_vocab_size(), END_ID) + 1
         self.ends_unit, self.ends_sentence = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.ends_unit[i] = token.endswith("</w>")
             self.ends_sentence[i] = self.ends_unit[i] and token[:1] in ".!?"
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Give up the words learnt so far."""
         self.known: dict[str, bytes] = {"": b"", TEXT_END: TEXT_END_ID.to_bytes(4, "little")}
 
     def _ids(self, text: str) -> bytes:
@@ -101,7 +102,7 @@ class WordTokenizer:
         words = f" {TEXT_END} ".join([*pieces, ""])[:-1].split(" ")
         new = set(words).difference(self.known, whole)
         if new and len(self.known) > KNOWN_WORDS:
-            self._forget()
+            self.forget()
             new = set(words).difference(self.known, whole)
         self._learn(new)
         known = self.known | whole if whole else self.known
@@ -113,7 +114,7 @@ class WordTokenizer:
 
 @cache
 def word_tokenizer(file: str) -> WordTokenizer:
-    """One tokenizer for each file and Python process, so that tasks share what it has learnt."""
+    """One tokenizer for each file and Python process."""
     return WordTokenizer(file)
 
 
@@ -217,5 +218,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, sequence_token
                 at += len(texts)
         if packer.waiting:
             yield packer.pack(last=True)
+        # The process may wait for other work with what it holds.
+        packer.tokenizer.forget()
 
     return documents.select("doc_id", "text").mapInArrow(run, PIECES)

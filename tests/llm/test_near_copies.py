@@ -91,3 +91,8 @@ def test_sketches_lose_no_more_pairs_than_the_bands():
         for _ in range(2):
             odd = np.append(0, (odd * (bits - k) / bits)[:-1]) + np.append((odd * k / bits)[1:], 0)
     assert lost <= (1 - p**module.BAND_SAMPLES) ** module.BANDS
+
+
+def test_columns_may_have_any_name(spark):
+    rows = spark.createDataFrame([(1, "a b c d e f g", "x"), (2, "a b c d e f g", "y"), (3, "other words", "z")], "doc_id long, text string, _row string")
+    assert sorted(drop_near_copies(rows).collect()) == [(1, "a b c d e f g", "x"), (3, "other words", "z")]

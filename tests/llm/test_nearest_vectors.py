@@ -35,3 +35,11 @@ def test_fewer_vectors_than_asked_for(spark):
     rows = nearest(table, table.where("vec_id = 0"), 5).collect()
     assert [(r["rank"], r["vec_id"], r["score"]) for r in sorted(rows, key=lambda r: r["rank"])] == [(1, 1, 3), (2, 2, 0)]
     assert nearest(table.where("false"), table, 5).count() == nearest(table, table.where("false"), 5).count() == 0
+
+
+def test_repeated_rows(spark):
+    """Rows under the query's own id never crowd out other answers, and a repeated query is answered once."""
+    rows = [(0, [9, 9])] * 8 + [(0, [9, 8])] + [(k, [k, 1]) for k in range(1, 7)] + [(6, [6, 1])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = sorted(nearest(table, table.where("vec_id = 0"), 5).select("rank", "vec_id", "score").collect())
+    assert found == [(rank, k, 9 * k + 8) for rank, k in enumerate((6, 6, 5, 4, 3), 1)]

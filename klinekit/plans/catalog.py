@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from klinekit import schema as S
-from klinekit.operators import coverage, dedupe, ingest, ranges, rollup, series
+from klinekit.operators import coverage, dedupe, ingest, ranges, refetch, rollup, series
 from klinekit.plans import requests as R
 from klinekit.sources import feed
 from klinekit.sources.tables import (
@@ -265,3 +265,7 @@ def json_responses(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_cycle_report(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_cycle_report(_symbols(spark, folder), _stored(spark, folder), _pages(spark, folder),
                                       feed_now(spark, folder))
+
+
+def plan_hole_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    return refetch.plan_hole_refetch(_stored(spark, folder), _pages(spark, folder), _symbols(spark, folder))

@@ -7,14 +7,19 @@ every write is insert-if-absent: new rows are anti-joined on
 ``(symbol, open_time)`` against the table as it is when the write runs. A
 batch replayed after a crash therefore adds only what is still missing.
 
-Partition rewrites (compaction, repair, rollup merges) first write the new
-partition contents to a staging folder made by the run, then replace exactly
-those partitions with Spark's dynamic partition overwrite.
+Partition rewrites of the candle table (corrections, compaction, repair) first
+write the new contents and a record of what is to be replaced to a folder beside
+the table, then replace exactly those partitions with Spark's dynamic partition
+overwrite. A run that stops between the two is finished by the next job that
+changes the table (:func:`finish_replacements`). Rollup merges stage their rows
+in the work folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -89,6 +94,7 @@ def append_new(spark: SparkSession, path: str, candidates: DataFrame) -> int:
     the write see the same rows. Of the stored rows only those of the candidates'
     symbols and time span are read.
     """
+    finish_replacements(spark, path)
     candidates = cut(candidates)
     first, last = candidates.agg(F.min("open_time"), F.max("open_time")).first()
     if first is None:
@@ -102,17 +108,22 @@ def append_new(spark: SparkSession, path: str, candidates: DataFrame) -> int:
     return n
 
 
-def write_rejects(rejects: DataFrame, path: str, batch: str) -> None:
-    """Write a batch of rejects as partition ``batch=<id>``; rewriting the same
-    batch replaces it, so replays do not duplicate rejects."""
+def write_batch(rows: DataFrame, path: str, batch: str) -> None:
+    """Write rows as partition ``batch=<id>``; rewriting the same batch replaces
+    it, so replays do not duplicate rows."""
     (
-        rejects.withColumn("batch", F.lit(batch))
+        rows.withColumn("batch", F.lit(batch))
         .hint("rebalance")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch").parquet(path)
     )
 
 
+def run_id(folder: str) -> str:
+    """A short name for the run that keeps its state in ``folder``: the same after a restart, another for any other run."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
 def rejects_path(table_path: str) -> str:
     """Default location of the rejects table: next to the candle table."""
     return table_path.rstrip("/") + "_rejects"
@@ -184,7 +195,7 @@ def backfill(spark: SparkSession, path: str, symbols: DataFrame, pages: DataFram
         rows = ingest.backfill_rows(symbols, stored, pages, now, plan=part)
         appended += append_new(spark, path, rows.select(*S.CANDLE_COLUMNS))
         read_pages = pages.where(F.col("start_time").isNotNull()).join(part.select("symbol").distinct(), "symbol", "left_semi")
-        write_rejects(feed.feed_rejects(read_pages), rejects or rejects_path(path), f"backfill-{k:06d}")
+        write_batch(feed.feed_rejects(read_pages), rejects or rejects_path(path), f"backfill-{run_id(run_dir)}-{k:06d}")
         spark.createDataFrame([(k,)], "round INT").write.mode("overwrite").parquet(marker)
         done_now += 1
     return BackfillResult(run_dir, appended, True)
@@ -219,16 +230,88 @@ def ingest_cycle(spark: SparkSession, path: str, symbols: DataFrame, pages: Data
     return read_stored(spark, path)
 
 
-def _replace_partitions(spark: SparkSession, path: str, rows: DataFrame, purpose: str) -> None:
+def replacements_path(table_path: str) -> str:
+    """Where rewrites of the candle table are prepared: next to the table."""
+    return table_path.rstrip("/") + "_replacements"
+
+
+def replaced_path(table_path: str) -> str:
+    """Where corrected rows keep their old values: next to the candle table."""
+    return table_path.rstrip("/") + "_replaced"
+
+
+def _replace_partitions(spark: SparkSession, path: str, rows: DataFrame, emptied: DataFrame | None = None, replaced: DataFrame | None = None) -> None:
     """Replace the ``(symbol, month)`` partitions present in ``rows`` with ``rows``.
 
-    Rows are staged in a folder of this run first, because Spark cannot
-    overwrite partitions it is reading from in the same job.
+    Partitions named in ``emptied`` lose all their rows, and the ``replaced``
+    rows are kept with their old values. Everything is written first; the last
+    write, ``ready``, turns it into a replacement that will be carried out
+    whatever happens. A run stopped before that has changed nothing.
     """
-    staging = new_folder(spark, purpose)
-    write_candles(rows, staging, mode="overwrite")
-    write_candles(read_stored(spark, staging), path, mode="overwrite")
-    remove_own_folder(spark, staging)
+    folder = os.path.join(replacements_path(path), uuid.uuid4().hex)
+    none = spark.createDataFrame([], S.STORED_CANDLE)
+    write_candles(rows, os.path.join(folder, "rows"), mode="errorifexists")
+    (none if emptied is None else emptied).select(*PARTITIONS).write.parquet(os.path.join(folder, "emptied"))
+    (none if replaced is None else replaced).select(*S.STORED_CANDLE.fieldNames()).write.parquet(os.path.join(folder, "replaced"))
+    spark.range(1).write.parquet(os.path.join(folder, "ready"))
+    _carry_out(spark, path, folder)
+    remove_own_folder(spark, folder)
+
+
+def _carry_out(spark: SparkSession, path: str, folder: str) -> None:
+    """Carry out a prepared replacement; doing so twice changes nothing."""
+    write_candles(read_stored(spark, os.path.join(folder, "rows")), path, mode="overwrite")
+    _empty_partitions(spark, path, spark.read.parquet(os.path.join(folder, "emptied")))
+    replaced = read_stored(spark, os.path.join(folder, "replaced"))
+    if replaced.limit(1).count():
+        write_batch(replaced, replaced_path(path), os.path.basename(folder))
+    spark.range(1).write.mode("overwrite").parquet(os.path.join(folder, "done"))
+
+
+def finish_replacements(spark: SparkSession, path: str) -> int:
+    """Carry out what stopped runs had prepared in full, and return how many replacements that were.
+
+    Every job that changes the candle table starts with this, so no row is added
+    to a partition that is still to be replaced. The folders of stopped runs stay,
+    marked as done.
+    """
+    pending, fs = _hadoop_path(spark, replacements_path(path))
+    folders = [os.path.join(replacements_path(path), f.getPath().getName()) for f in fs.listStatus(pending)] if fs.exists(pending) else []
+    marked = lambda folder, mark: path_exists(spark, os.path.join(folder, mark, "_SUCCESS"))
+    left = [folder for folder in folders if marked(folder, "ready") and not marked(folder, "done")]
+    for folder in left:
+        _carry_out(spark, path, folder)
+    return len(left)
+
+
+def apply_feed_corrections(spark: SparkSession, path: str, pages: DataFrame) -> DataFrame:
+    """Replace stored candles that the feed has since corrected, or that were stored half-finished.
+
+    The last finished version of a stored minute to arrive replaces all its
+    stored rows, whole. Minutes that are not stored are not added. Rows whose
+    values differed are kept as they were in the table at :func:`replaced_path`,
+    one ``batch`` per run. Only partitions with a change are rewritten, so a
+    second run writes nothing. Returns the table afterwards.
+    """
+    finish_replacements(spark, path)
+    decoded = feed.finished_candles(feed.parse_elements(pages)).select(*S.DECODED.fieldNames())
+    arrival = F.struct("fetched_at", "page_id", "pos")
+    latest = cut(decoded.groupBy(*S.KEY).agg(F.max_by(F.struct(*S.VALUE_COLUMNS), arrival).alias("new")))
+    first, last = latest.agg(F.min("open_time"), F.max("open_time")).first()
+    stored = read_stored(spark, path)
+    if first is None:
+        return stored
+    old = stored.where(F.col("open_time").between(first, last)).join(latest, S.KEY).withColumn("same", F.struct(*S.VALUE_COLUMNS).eqNullSafe(F.col("new")))
+    filed = F.col("month").eqNullSafe(month_of("open_time"))
+    changed = cut(old.groupBy(*S.KEY).agg(F.count("*").alias("n"), F.bool_and(F.col("same") & filed).alias("kept"), F.any_value("new").alias("new"), F.collect_set("month").alias("months")).where("n > 1 OR NOT kept"))
+    if changed.limit(1).count():
+        fixed = changed.select(*S.KEY, "new.*").withColumn("month", month_of("open_time")).select(*S.STORED_CANDLE.fieldNames())
+        touched = cut(changed.select("symbol", F.explode("months").alias("month")).union(fixed.select(*PARTITIONS)).distinct())
+        others = stored.join(touched, PARTITIONS, "left_semi").join(changed, S.KEY, "left_anti")
+        rows = cut(others.unionByName(fixed))
+        replaced = old.where(~F.col("same")).join(changed.select(*S.KEY), S.KEY, "left_semi")
+        _replace_partitions(spark, path, rows, touched.join(rows, PARTITIONS, "left_anti"), replaced)
+    return read_stored(spark, path)
 
 
 def compact_closed_months(spark: SparkSession, path: str, now: int) -> DataFrame:
@@ -238,10 +321,11 @@ def compact_closed_months(spark: SparkSession, path: str, now: int) -> DataFrame
     are untouched. The multiset of rows (repeats included) does not change.
     Run it while ingest is stopped.
     """
+    finish_replacements(spark, path)
     current = spark.range(1).select(month_of(F.lit(now)).alias("m")).first()["m"]
     closed = read_stored(spark, path).where(F.col("month") < F.lit(current))
     if closed.limit(1).count():
-        _replace_partitions(spark, path, closed, "compact")
+        _replace_partitions(spark, path, closed)
     return read_stored(spark, path)
 
 
@@ -253,13 +337,13 @@ def dedupe_stored_candles(spark: SparkSession, path: str) -> DataFrame:
     are emptied last, so a run stopped at any point has lost no minute and can
     be run again.
     """
+    finish_replacements(spark, path)
     stored = read_stored(spark, path)
     months = stored.groupBy(*S.KEY).agg(F.count("*").alias("n"), F.collect_set("month").alias("months")).where("n > 1")
     repeated = cut(months.select("symbol", F.explode("months").alias("month")).distinct())
     fixed = cut(dedupe_stored(stored.join(repeated, PARTITIONS, "left_semi")))
     if fixed.limit(1).count():
-        _replace_partitions(spark, path, fixed, "dedupe")
-        _empty_partitions(spark, path, repeated.join(fixed, PARTITIONS, "left_anti"))
+        _replace_partitions(spark, path, fixed, repeated.join(fixed, PARTITIONS, "left_anti"))
     return read_stored(spark, path)
 
 

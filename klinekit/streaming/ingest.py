@@ -6,7 +6,8 @@ reads them with the fixed page schema; each micro-batch is handled in
 
 * pages of symbols outside the configured universe are ignored;
 * payloads are decoded and validated, bad content goes to the rejects table
-  as partition ``batch=<epoch>`` (rewritten, not duplicated, on replay);
+  as a partition named for the checkpoint and the batch (rewritten, not duplicated,
+  on replay);
 * finished candles are reduced to their first arrival within the batch and
   appended insert-if-absent, so a batch replayed after a crash only adds
   what is still missing.
@@ -17,15 +18,20 @@ of any age are accepted.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from klinekit import schema as S
+from klinekit.checkpoints import cut
 from klinekit.operators.dedupe import first_arrival
-from klinekit.plans.jobs import append_new, ensure_candle_table, rejects_path, write_rejects
+from klinekit.operators.ingest import new_keys_only
+from klinekit.plans.jobs import append_new, ensure_candle_table, path_exists, rejects_path, run_id, write_batch
 from klinekit.sources import feed
+from klinekit.sources.tables import read_stored
 
 
 def page_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,7 +64,7 @@ def start_continuous_ingest(
     def handle(batch: DataFrame, epoch: int) -> None:
         pages = batch.join(universe, "symbol", "left_semi")
         elements = feed.parse_elements(pages)
-        write_rejects(feed.rejects(elements).dropDuplicates(["page_id", "pos"]), rejects, f"stream-{epoch:09d}")
+        write_batch(feed.rejects(elements).dropDuplicates(["page_id", "pos"]), rejects, f"stream-{run_id(checkpoint)}-{epoch:09d}")
         decoded = feed.finished_candles(elements).select(*S.DECODED.fieldNames())
         append_new(spark, table, first_arrival(decoded).select(*S.CANDLE_COLUMNS))
 
@@ -67,6 +73,49 @@ def start_continuous_ingest(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_tail_repair(
+    spark: SparkSession, table: str, symbols: DataFrame, landing: str, checkpoint: str, *,
+    rejects: str | None = None, summary: str | None = None, available_now: bool = False,
+    interval: str = "1 minute", max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Repair each symbol's recent tail as pages with its newest rows land.
+
+    Every such page fills the whole stretch it holds, so a minute of an early
+    page is stored even if later pages no longer reach back to it. A minute
+    keeps its first arrival, and stored rows always win. Ranged pages are left
+    to the backfill. Each batch writes its rejects, and for every symbol whose
+    pages it read the minutes added and the feed's newest minute (the table at
+    :func:`summary_path`). A batch that is run again after a stop adds what is
+    missing and writes the same summary.
+    """
+    ensure_candle_table(spark, table)
+    rejects, summary = rejects or rejects_path(table), summary or summary_path(table)
+    universe = symbols.select("symbol")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        tag = f"repair-{run_id(checkpoint)}-{epoch:09d}"
+        elements = feed.parse_elements(batch.where(F.col("start_time").isNull()).join(universe, "symbol", "left_semi"))
+        write_batch(feed.rejects(elements).dropDuplicates(["page_id", "pos"]), rejects, tag)
+        firsts = cut(first_arrival(feed.finished_candles(elements).select(*S.DECODED.fieldNames())).select(*S.CANDLE_COLUMNS))
+        # What is new is written down before it is stored, so a batch that is run again still knows it.
+        added = os.path.join(new_minutes, tag)
+        if not path_exists(spark, os.path.join(added, "_SUCCESS")):
+            new_keys_only(firsts, read_stored(spark, table)).select(*S.KEY).write.mode("overwrite").parquet(added)
+        counts = spark.read.schema(S.CANDLE).parquet(added).groupBy("symbol").agg(F.count("*").alias("minutes_added"))
+        newest = firsts.groupBy("symbol").agg(F.max("open_time").alias("feed_last_open_time"))
+        write_batch(newest.join(counts, "symbol", "left").fillna(0, ["minutes_added"]), summary, tag)
+        append_new(spark, table, firsts)
+
+    new_minutes = checkpoint.rstrip("/") + "_minutes"
+    writer = page_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def summary_path(table_path: str) -> str:
+    """Default location of the repair summaries: next to the candle table."""
+    return table_path.rstrip("/") + "_repairs"
+
+
 def start_stream_decode(
     spark: SparkSession, landing: str, candles_out: str, rejects_out: str, checkpoint: str, *,
     available_now: bool = False, interval: str = "1 minute", max_files_per_trigger: int | None = None,
@@ -77,14 +126,14 @@ def start_stream_decode(
     A page landed twice is decoded once, also when its second landing comes
     in a later batch: the stream keeps the set of seen ``page_id`` values as
     de-duplication state in its checkpoint. Outputs are written per batch as
-    partition ``batch=<epoch>`` and replaced on replay.
+    a partition named for the checkpoint and the batch, and replaced on replay.
     """
     pages = page_stream(spark, landing, max_files_per_trigger).dropDuplicates(["page_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         elements = feed.parse_elements(batch)
-        tag = f"stream-{epoch:09d}"
-        write_rejects(feed.rejects(elements), rejects_out, tag)
+        tag = f"stream-{run_id(checkpoint)}-{epoch:09d}"
+        write_batch(feed.rejects(elements), rejects_out, tag)
         (
             feed.finished_candles(elements).select(*S.DECODED.fieldNames())
             .withColumn("batch", F.lit(tag))

@@ -179,12 +179,6 @@ def repair_rows(pages: DataFrame, stored: DataFrame, n: int = S.REPAIR_LOOKBACK_
     return new_keys_only(missing_candles(pages, stored, n), stored)
 
 
-def append_rows(pages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows an insert-if-absent append of all decoded pages adds."""
-    decoded = finished_candles(parse_elements(pages)).select(*S.DECODED.fieldNames())
-    return new_keys_only(first_arrival(decoded).select(*S.CANDLE_COLUMNS), stored)
-
-
 def ingest_cycle_report(symbols: DataFrame, stored: DataFrame, pages: DataFrame, now: int,
                         n: int = S.REPAIR_LOOKBACK_ROWS) -> DataFrame:
     """Per configured symbol what one ingest cycle does, computed without writing:

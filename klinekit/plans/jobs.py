@@ -51,6 +51,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose write has finished."""
+    parent, fs = _hadoop_path(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(parent)] if fs.exists(parent) else []
+    return [name for name in names if path_exists(spark, os.path.join(path, name, "_SUCCESS"))]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging and scratch folders only)."""
     p, fs = _hadoop_path(spark, path)

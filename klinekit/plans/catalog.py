@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from klinekit import schema as S
 from klinekit.operators import coverage, dedupe, ingest, ranges, refetch, rollup, series
+from klinekit.plans import demand
 from klinekit.plans import requests as R
 from klinekit.sources import feed
 from klinekit.sources.tables import (
     list_symbols as _list_symbols,
     read_feed_pages,
     read_range_requests,
+    read_reply_log,
     read_stored,
     read_symbols,
     scan_candles as _scan,
@@ -269,3 +271,12 @@ def ingest_cycle_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_hole_refetch(spark: SparkSession, folder: str) -> DataFrame:
     return refetch.plan_hole_refetch(_stored(spark, folder), _pages(spark, folder), _symbols(spark, folder))
+
+
+def demand_by_stretch(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.demand_by_stretch(_requests(spark, folder), _symbols(spark, folder), _stored(spark, folder))
+
+
+def request_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    replies = read_reply_log(spark, table_path(folder, "reply_log"))
+    return demand.request_latency_profile(_requests(spark, folder), _symbols(spark, folder), _stored(spark, folder), replies)

@@ -116,6 +116,22 @@ RANGE_REQUESTS = T.StructType([
     T.StructField("row_limit", T.LongType()),
 ])
 
+REPLY_LOG = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("finished_at", T.TimestampType()),
+])
+
+ARCHIVE_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("landed_at", T.LongType()),
+    T.StructField("sha256", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 COVERAGE = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("min_open_time", T.LongType()),

@@ -6,7 +6,9 @@ A data folder holds one Parquet dataset per table, named ``<table>.parquet``
 * ``symbols``: the configured symbol universe,
 * ``candle_store``: the stored one-minute candles, partitioned by symbol and month,
 * ``feed_pages``: raw feed replies as they landed,
-* ``range_requests``: API requests with their raw parameters.
+* ``range_requests``: API requests with their raw parameters,
+* ``reply_log``: when replies to them began and ended,
+* ``archive_files``: daily candle files as the exchange published them.
 """
 
 from __future__ import annotations
@@ -49,6 +51,14 @@ def read_range_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.RANGE_REQUESTS).parquet(path)
 
 
+def read_reply_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(S.REPLY_LOG).parquet(path)
+
+
+def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(S.ARCHIVE_FILES).parquet(path)
+
+
 def list_symbols(symbols: DataFrame) -> DataFrame:
     """The configured symbols in declared order, with or without data."""
     return symbols.select("symbol", "position").orderBy("position")

@@ -23,7 +23,7 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _JSON_VALUES = r'"(?:[^"\\]|\\.)*+"|[^,\[\]"]+'
 
 
-def _field_check(name: str, text: Column, written: Column) -> tuple[Column, Column, str]:
+def field_check(name: str, text: Column, written: Column) -> tuple[Column, Column, str]:
     """(typed value, is-valid, reason) for one element field; ``written`` is its JSON.
 
     Times and counts must be JSON numbers, prices and volumes JSON strings.
@@ -70,7 +70,7 @@ def parse_elements(pages: DataFrame) -> DataFrame:
         F.concat(F.lit("expected 12 fields, got "), F.size(fields).cast("string")),
     )
     for i, name in enumerate(S.FEED_COLUMNS):
-        value, ok, why = _field_check(name, F.get(fields, i), F.get(F.col("_written"), i))
+        value, ok, why = field_check(name, F.get(fields, i), F.get(F.col("_written"), i))
         typed.append(value.alias(name))
         if why:
             reason = reason.when(~ok, F.lit(why))

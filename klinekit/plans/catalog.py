@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from klinekit import schema as S
 from klinekit.operators import coverage, dedupe, ingest, ranges, refetch, rollup, series
-from klinekit.plans import demand
+from klinekit.plans import archive, demand
 from klinekit.plans import requests as R
 from klinekit.sources import feed
 from klinekit.sources.tables import (
     list_symbols as _list_symbols,
+    read_archive_files,
     read_feed_pages,
     read_range_requests,
     read_reply_log,
@@ -280,3 +281,7 @@ def demand_by_stretch(spark: SparkSession, folder: str) -> DataFrame:
 def request_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
     replies = read_reply_log(spark, table_path(folder, "reply_log"))
     return demand.request_latency_profile(_requests(spark, folder), _symbols(spark, folder), _stored(spark, folder), replies)
+
+
+def reconcile_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.reconcile_archive(_stored(spark, folder), read_archive_files(spark, table_path(folder, "archive_files")))

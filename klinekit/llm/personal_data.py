@@ -1,7 +1,7 @@
 """Personal data in texts, found by labelers whose votes are weighed without labelled data.
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers; looser ones find further candidates. Three labelers vote on every
+numbers; looser ones find further candidates, and secrets such as access tokens. Three labelers vote on every
 span: a format labeler (which pattern matched), a gazetteer labeler (known
 domains, number ranges and card issuers) and a context labeler (cue words
 nearby). Expectation-maximisation estimates from their agreement how reliable
@@ -16,12 +16,13 @@ text has no spans. Positions are code points, ends exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
 YES, ABSTAIN, NO = 1, 0, -1
 LABELERS = ("format", "gazetteer", "context")
 FEATURES = (*LABELERS, "attached")
@@ -42,6 +43,7 @@ PATTERNS = (
     Pattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", True),
     Pattern("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", False),
     Pattern("phone", r"(?<![0-9+().-])(?<!\+[0-9 ().-]{1,24})\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", False),
+    Pattern("secret", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+", False),
 )
 
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -51,15 +53,18 @@ KNOWN = {
     "ip": r"^(?!0|127\.|2[4-5][0-9]\.)",
     "card": r"^[3-6]",
     "phone": r"^\+?[0-9(]{1,4}.*[2-9][0-9]{2}[ .-]?[0-9]{4}$",
+    "secret": r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64}|AKIA[0-9A-Z]{16}|gh[a-z]_[A-Za-z0-9]{36}|sk[_-][A-Za-z0-9_-]{20,}|xox[a-z]-[A-Za-z0-9-]+)$",
 }
 CUES = {
     "email": "mail|contact|write|address|schreib|courriel|correo",
     "ip": r"\bip\b|server|host|address|login|adresse",
     "card": "card|visa|master|credit|pay|karte|carte|tarjeta",
     "phone": r"phone|call|\btel|mobile|fax|telefon|llama|appel",
+    "secret": r"token|secret|passw|api.?key|access.?key|private.?key|credential|bearer|jeton|kennwort|contrase",
 }
 CONTEXT_CHARS = 40
-SUM_BLOCK = 256
+RUN_BLOCK = 1024
+TEXT_BLOCK = 4096
 
 
 def _valid(kind: str, hit: Column) -> Column:
@@ -70,17 +75,19 @@ def _valid(kind: str, hit: Column) -> Column:
         return F.length(digits).between(16, 19) & F.call_function("luhn_check", digits)
     if kind == "phone":
         return F.length(digits).between(8, 15)
+    if kind == "secret":
+        return (F.length(digits) >= 4) & hit.rlike("[A-Za-z]")
     return F.lit(True)
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Running totals of an array, block by block, so that long arrays are not copied for every element."""
-    block = lambda b: F.slice(numbers, b * SUM_BLOCK + 1, F.lit(SUM_BLOCK))
-    total = lambda xs: F.aggregate(xs, F.lit(0).cast("long"), lambda a, x: a + x)
-    blocks = F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / SUM_BLOCK).cast("int"))
+def _running(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of longs under ``add``, block by block, so that long arrays are not copied for every element."""
+    block = lambda b: F.slice(numbers, b * RUN_BLOCK + 1, F.lit(RUN_BLOCK))
+    total = lambda xs: F.aggregate(xs, F.lit(0).cast("long"), add)
+    blocks = F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / RUN_BLOCK).cast("int"))
     sums = F.transform(blocks, lambda b: total(block(b)))
-    within = lambda b: F.aggregate(block(b), F.array(total(F.slice(sums, F.lit(1), b))), lambda out, x: F.concat(out, F.array(F.element_at(out, -1) + x)))
-    return F.flatten(F.transform(blocks, lambda b: F.slice(within(b), F.lit(2), F.lit(SUM_BLOCK))))
+    within = lambda b: F.aggregate(block(b), F.array(total(F.slice(sums, F.lit(1), b))), lambda out, x: F.concat(out, F.array(add(F.element_at(out, -1), x))))
+    return F.flatten(F.transform(blocks, lambda b: F.slice(within(b), F.lit(2), F.lit(RUN_BLOCK))))
 
 
 def _spans(p: Pattern, hits: Column, gaps: Column, ends: Column) -> Column:
@@ -112,7 +119,7 @@ def with_candidates(documents: DataFrame, name: str) -> DataFrame:
     found = found.withColumns({own("gaps", k): F.when(F.size(own("hits", k)) > 0, F.split(text, p.regex, -1)) for k, p in numbered})
     steps = lambda k: F.transform(F.col(own("hits", k)), lambda hit, i: (F.length(hit) + F.length(F.get(F.col(own("gaps", k)), i))).cast("long"))
     found = found.withColumns({own("steps", k): F.when(F.size(own("hits", k)) > 0, steps(k)) for k, _ in numbered})
-    found = found.withColumns({own("ends", k): F.when(F.size(own("hits", k)) > 0, _running_sums(F.col(own("steps", k)))) for k, _ in numbered})
+    found = found.withColumns({own("ends", k): F.when(F.size(own("hits", k)) > 0, _running(F.col(own("steps", k)), lambda a, x: a + x)) for k, _ in numbered})
     spans = F.concat(*(_spans(p, F.col(own("hits", k)), F.col(own("gaps", k)), F.col(own("ends", k))) for k, p in numbered))
     return found.withColumn(name, spans).drop(*(own(part, k) for part in ("hits", "gaps", "steps", "ends") for k, _ in numbered))
 
@@ -195,21 +202,31 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     Overlapping spans are replaced together, under the kind of the first. All
     columns stay; a null text stays null.
     """
-    name = "_personal_data"
-    while name in documents.columns:
-        name += "_"
+    name, reach, blocks = (_free_name(documents, own) for own in ("_personal_data", "_personal_reach", "_personal_blocks"))
     tags = F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS))
     in_order = F.array_sort(F.transform(name, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    empty = F.slice(in_order, F.lit(1), F.lit(0))
-
-    def merge(done: Column, s: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["kind"].alias("kind"))
-        apart = (F.size(done) == 0) | (F.try_element_at(done, F.lit(-1))["end"] <= s["start"])
-        return F.when(apart, F.concat(done, F.array(s))).otherwise(F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(joined)))
-
-    found = find_personal_data(documents, model, name).withColumn(name, F.aggregate(in_order, empty, merge))
-    ends = lambda i: F.when(i == 0, F.lit(0).cast("long")).otherwise(F.get(F.col(name), i - 1)["end"])
-    pieces = F.transform(name, lambda s, i: F.concat(F.substring(F.col("text"), (ends(i) + 1).cast("int"), (s["start"] - ends(i)).cast("int")), F.get(tags, s["kind"])))
-    rest = F.substring(F.col("text"), (F.element_at(F.col(name), -1)["end"] + 1).cast("int"), F.length("text"))
-    return found.withColumn("text", F.when(F.size(name) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(F.col("text"))).drop(name)
+    found = find_personal_data(documents, model, name).withColumn(name, in_order)
+    # How far the spans up to each one reach, and the text in blocks: both keep the work in proportion to the text.
+    ends = found.withColumn(reach, F.col(name)["end"])
+    found = ends.withColumn(reach, F.when(F.size(reach) > 0, _running(F.col(reach), lambda a, x: F.greatest(a, x))))
+    starts = F.sequence(F.lit(0), F.floor(F.length("text") / TEXT_BLOCK).cast("int"))
+    found = found.withColumn(blocks, F.when(F.size(name) > 0, F.transform(starts, lambda b: F.substring(F.col("text"), b * TEXT_BLOCK + 1, F.lit(TEXT_BLOCK)))))
+
+    def between(start: Column, end: Column) -> Column:
+        first, last = (F.floor(at / TEXT_BLOCK).cast("int") for at in (start, end))
+        near = F.array_join(F.slice(F.col(blocks), first + 1, last - first + 1), "")
+        return F.substring(near, (start - first * TEXT_BLOCK + 1).cast("int"), (end - start).cast("int"))
+
+    def piece(s: Column, i: Column) -> Column:
+        done = F.coalesce(F.get(F.col(reach), i - 1), F.lit(0).cast("long"))
+        return F.when(done <= s["start"], F.concat(between(done, s["start"]), F.get(tags, s["kind"]))).otherwise("")
+
+    rest = between(F.element_at(F.col(reach), -1), F.length("text").cast("long"))
+    clean = F.when(F.size(name) > 0, F.concat(F.array_join(F.transform(name, piece), ""), rest)).otherwise(F.col("text"))
+    return found.withColumn("text", clean).drop(name, reach, blocks)
+
+
+def _free_name(documents: DataFrame, name: str) -> str:
+    while name in documents.columns:
+        name += "_"
+    return name

@@ -45,11 +45,13 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: counts and a digest of the strict spans, and all spans."""
+    """Personal data in every document: counts and a digest of the strict spans, all spans, and how many of them are secrets."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     found = find_personal_data(documents, fit_spans(documents), "found").select("doc_id", "found").withColumn("strict", F.filter("found", lambda s: s["strict"]))
-    count = lambda k: F.size(F.filter("strict", lambda s: s["kind"] == k)).cast("long")
-    return found.select("doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)), F.sha2(span_list(F.col("strict")), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
+    count = lambda spans, kind: F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(count("strict", kind) for kind in KINDS if kind != "secret"), F.sha2(span_list(F.col("strict")), 256).alias("base_sha256"),
+        span_list(F.col("found")).alias("spans"), count("found", "secret"), F.size("found").cast("long").alias("n_spans"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Strict spans against Python's regular expressions, and the weighing of loose ones."""
 
+import hashlib
 import random
 import re
 
@@ -30,7 +31,7 @@ def valid(kind, hit):
 
 
 def strict_spans(text):
-    return [(k, m.start(), m.end()) for k, kind in enumerate(KINDS) for m in re.finditer(STRICT[kind], text or "") if valid(kind, m[0])]
+    return [(k, m.start(), m.end()) for k, kind in enumerate(KINDS) if kind in STRICT for m in re.finditer(STRICT[kind], text or "") if valid(kind, m[0])]
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,32 @@ def test_context_decides_on_loose_numbers(spark):
     assert sum(called) >= 55 and sum(coded) <= 5
 
 
+def test_secrets_are_told_from_other_long_words(spark):
+    """Made-up access tokens, and long words with digits that are none."""
+    code = lambda k: hashlib.sha1(str(k).encode()).hexdigest()
+    rows = [(k, f'before token = "{code(k)}" after') for k in range(40)] + [(100 + k, f"see the-long-title-of-page-{2000 + k}-and-more here") for k in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in redact(documents, fit_spans(documents)).collect()}
+    assert all(clean[k] == ('before token = "[SECRET]" after' if k < 100 else text) for k, text in rows)
+
+
+def test_redaction_of_many_and_overlapping_spans(spark):
+    """Made-up addresses by the thousand, some within others, against plain replacing from the left."""
+    rng = random.Random(4)
+    parts = ["ä a@b.cd ", "+49 30 1234567@x.de ", "10.0.0.1", "word ", "é" * 50, "x@10.0.0.1 "]
+    texts = ["".join(rng.choices(parts, k=n)) for n in (3, 40, 300, 5_000)] + ["a@b.cd " * 20_000]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_spans(documents)
+    spans = {r["doc_id"]: sorted((s["start"], s["end"], s["kind"]) for s in r["personal_data"]) for r in find_personal_data(documents, model).collect()}
+    for row in redact(documents, model).collect():
+        text, out, done = texts[row["doc_id"]], [], 0
+        for start, end, kind in spans[row["doc_id"]]:
+            if start >= done:
+                out += [text[done:start], f"[{KINDS[kind].upper()}]"]
+            done = max(done, end)
+        assert row["text"] == "".join(out) + text[done:]
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(documents, fit_spans(documents)).count() == 0

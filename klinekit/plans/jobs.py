@@ -136,6 +136,16 @@ def rejects_path(table_path: str) -> str:
     return table_path.rstrip("/") + "_rejects"
 
 
+def summary_path(table_path: str) -> str:
+    """Default location of the repair summaries: next to the candle table."""
+    return table_path.rstrip("/") + "_repairs"
+
+
+def pages_path(table_path: str) -> str:
+    """Where ingest cycles list the pages they read: next to the candle table."""
+    return table_path.rstrip("/") + "_pages"
+
+
 def append_new_candles(spark: SparkSession, path: str, pages: DataFrame) -> DataFrame:
     """Decode all pages, keep first arrivals and append minutes not yet stored.
     Returns the table after the append."""
@@ -226,14 +236,22 @@ def repair_recent(spark: SparkSession, path: str, pages: DataFrame, n: int = S.R
 def ingest_cycle(spark: SparkSession, path: str, symbols: DataFrame, pages: DataFrame, now: int,
                  n: int = S.REPAIR_LOOKBACK_ROWS, run_dir: str | None = None) -> DataFrame:
     """One full cycle: ensure the table, backfill to ``now``, then repair the recent
-    tail of every symbol whose backfill did not fail. Returns the table."""
+    tail of every symbol whose backfill did not fail.
+
+    Each cycle also writes the rejects of all pages it read, what those pages held
+    (:func:`pages_path`) and what was repaired (:func:`summary_path`). Returns the table.
+    """
     ensure_candle_table(spark, path)
     run_dir = run_dir or new_folder(spark, "cycle")
     backfill(spark, path, symbols, pages, now, run_dir=os.path.join(run_dir, "backfill"))
     plan = spark.read.parquet(os.path.join(run_dir, "backfill", "plan")).drop("round")
     failed = ingest.failed_from(plan, pages).select("symbol")
     healthy = symbols.select("symbol").join(failed, "symbol", "left_anti")
-    repair_recent(spark, path, pages, n, only_symbols=healthy)
+    repaired, tag = repair_recent(spark, path, pages, n, only_symbols=healthy), f"cycle-{run_id(run_dir)}"
+    newest = pages.where(F.col("start_time").isNull()).join(symbols.select("symbol"), "symbol", "left_semi")
+    write_batch(feed.feed_rejects(newest), rejects_path(path), tag)
+    write_batch(feed.page_summary(pages), pages_path(path), tag)
+    write_batch(repaired.select("symbol", "feed_last_open_time", F.col("repaired_count").alias("minutes_added")), summary_path(path), tag)
     return read_stored(spark, path)
 
 

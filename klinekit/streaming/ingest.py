@@ -29,7 +29,7 @@ from klinekit import schema as S
 from klinekit.checkpoints import cut
 from klinekit.operators.dedupe import first_arrival
 from klinekit.operators.ingest import new_keys_only
-from klinekit.plans.jobs import append_new, ensure_candle_table, path_exists, rejects_path, run_id, write_batch
+from klinekit.plans.jobs import append_new, ensure_candle_table, path_exists, rejects_path, run_id, summary_path, write_batch
 from klinekit.sources import feed
 from klinekit.sources.tables import read_stored
 
@@ -111,11 +111,6 @@ def start_tail_repair(
     return _trigger(writer, available_now, interval).start()
 
 
-def summary_path(table_path: str) -> str:
-    """Default location of the repair summaries: next to the candle table."""
-    return table_path.rstrip("/") + "_repairs"
-
-
 def start_stream_decode(
     spark: SparkSession, landing: str, candles_out: str, rejects_out: str, checkpoint: str, *,
     available_now: bool = False, interval: str = "1 minute", max_files_per_trigger: int | None = None,

@@ -130,6 +130,10 @@ def mix(documents: DataFrame, weights: dict[str | None, float], block_rows: int
 
     A source that ``weights`` does not name is an error, so that nothing gets lost.
     """
+    clashing = {c: "own" + "_" * len(documents.columns) + c for c in documents.columns if c.startswith("_mix_")}
+    if clashing:
+        mixed = mix(documents.withColumnsRenamed(clashing), weights, block_rows)
+        return mixed.withColumnsRenamed({new: old for old, new in clashing.items()})
     spark, whole, sizes = documents.sparkSession, whole_weights(weights), _sizes(documents)
     for source in sizes:
         if source not in whole:

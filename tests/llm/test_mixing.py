@@ -53,3 +53,11 @@ def test_order_weights_and_odd_tables(spark):
     assert mix(documents.where("false"), tempered_weights(documents.where("false"))).count() == 0
     with pytest.raises(PySparkException, match="no weight for source b"):
         mix(documents, {"a": 1.0}).collect()
+
+
+def test_columns_with_the_names_of_helpers_survive(spark):
+    documents = spark.range(100).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "id * 2 AS _mix_source", "id * 3 AS _mix_turn", "id AS mix_slot")
+    mixed = mix(documents, tempered_weights(documents))
+    assert mixed.columns == ["doc_id", "source", "_mix_source", "_mix_turn", "mix_slot", "mix_position"]
+    assert all(r["_mix_source"] == 2 * r["doc_id"] and r["_mix_turn"] == 3 * r["doc_id"] for r in mixed.collect())
+    assert in_mixed_order(documents, tempered_weights(documents)).columns == documents.columns

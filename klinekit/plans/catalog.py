@@ -227,6 +227,10 @@ def rolling_day_ticker(spark: SparkSession, folder: str) -> DataFrame:
     return series.rolling_day_ticker(_stored(spark, folder))
 
 
+def turnover_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return series.turnover_bars(_stored(spark, folder))
+
+
 def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return series.return_correlations(rollup_hourly(spark, folder))
 

@@ -15,21 +15,16 @@ def feed_value_conflicts(decoded: DataFrame) -> DataFrame:
     nulls equal). Reports the number of versions, the page the first arrival
     comes from, and the columns taking more than one value, in schema order.
     """
-    versions = decoded.select(*S.KEY, *S.VALUE_COLUMNS).distinct()
-    per_col = {
-        c: F.countDistinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
-        for c in S.VALUE_COLUMNS
-    }
+    versions = decoded.groupBy(*S.KEY, *S.VALUE_COLUMNS).agg(F.min(F.struct("fetched_at", "page_id", "pos")).alias("_arrival"))
+    # A column differs if its ends do or if only some values are null; so no row is copied per column.
+    per_col = {c: (F.min(c) < F.max(c)) | (F.count(c).between(1, F.count("*") - 1)) for c in S.VALUE_COLUMNS}
     stats = versions.groupBy(*S.KEY).agg(
-        F.count(F.lit(1)).cast("bigint").alias("versions"),
-        *[v.alias(f"_n_{c}") for c, v in per_col.items()],
+        F.count(F.lit(1)).cast("bigint").alias("versions"), F.min("_arrival").alias("_first"),
+        *[v.alias(f"_differs_{c}") for c, v in per_col.items()],
     ).where("versions > 1")
-    kept = decoded.groupBy(*S.KEY).agg(
-        F.min_by("page_id", F.struct("fetched_at", "page_id", "pos")).alias("kept_page_id")
-    )
-    differing = F.filter(F.array(*[F.when(F.col(f"_n_{c}") > 1, F.lit(c)) for c in S.VALUE_COLUMNS]),
+    differing = F.filter(F.array(*[F.when(F.col(f"_differs_{c}"), F.lit(c)) for c in S.VALUE_COLUMNS]),
                          lambda x: x.isNotNull())
-    return stats.join(kept, S.KEY).select(*S.KEY, "versions", "kept_page_id", differing.alias("differing"))
+    return stats.select(*S.KEY, "versions", F.col("_first.page_id").alias("kept_page_id"), differing.alias("differing"))
 
 
 def feed_revision_audit(decoded: DataFrame, stored_once: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming ingest and maintained rollups end in the batch results, also after a restart."""
 
+import glob
 import os
 
 from klinekit import schema as S
@@ -46,6 +47,7 @@ def test_stream_rollups_and_coverage(spark, tmp_folder):
     stream_rollups.start_rollup_maintenance(spark, path, out, S.HOUR_MS, ck1, available_now=True).awaitTermination()
     expect = rollup(dedupe_stored(read_stored(spark, path).select(*S.CANDLE_COLUMNS)), S.HOUR_MS)
     assert sorted(jobs.read_rollup_table(spark, out).collect()) == sorted(expect.collect())
+    assert len(glob.glob(os.path.join(out, "**", "*.parquet"), recursive=True)) == 1, "symbols share the file of a month"
     stream_rollups.start_coverage_maintenance(spark, path, sy, cov, ck2, available_now=True).awaitTermination()
     got = {r.symbol: r.max_time_human for r in stream_rollups.read_coverage(spark, cov).collect()}
     assert got == {"AAA": "2024-01-02 00:00:00 UTC", "BBB": "2024-01-01 00:00:00 UTC", "CCC": None}

@@ -3,7 +3,7 @@ broken ones (error bodies, truncated JSON, malformed elements)."""
 
 from decimal import Decimal
 
-from klinekit.sources.feed import decode_feed_pages, feed_rejects, page_summary
+from klinekit.sources.feed import decode_feed_pages, feed_rejects, finished_candles, page_summary, parse_elements
 from tests.golden import T0, feed_row, pages_df
 
 GOOD = f"[{feed_row(T0)}]"
@@ -64,3 +64,8 @@ def test_json_types_are_checked(spark):
     pages = pages_df(spark, [(1, "AAA", None, 1000, T0 + 10**8, f"[{good},{price},{time}]")])
     assert [r.pos for r in decode_feed_pages(pages).collect()] == [0]
     assert {r.pos: r.reason.split()[0] for r in feed_rejects(pages).collect()} == {1: "open", 2: "open_time"}
+
+
+def test_elements_are_split_once(spark):
+    plan = finished_candles(parse_elements(pages_df(spark, [(1, "AAA", T0, 1000, T0 + 60_000, GOOD)])))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("regexp_extract_all(") <= 1

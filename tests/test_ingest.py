@@ -3,6 +3,7 @@
 from klinekit import schema as S
 from klinekit.operators import ingest
 from klinekit.operators.dedupe import first_arrival
+from klinekit.plans import jobs
 from klinekit.sources.feed import decode_feed_pages
 from tests.golden import T0, feed_row, pages_df, stored_df, symbols_df
 
@@ -76,3 +77,12 @@ def test_failed_page_stops_history(spark):
     report = {r.symbol: r for r in ingest.ingest_cycle_report(sy, st, pages, now).collect()}
     assert report["AAA"].backfilled_rows == 1000 and report["AAA"].repaired_rows == 0
     assert report["BBB"].planned_pages == 3 and report["BBB"].first_failed_start is None
+
+
+def test_repair_reads_the_feed_once(spark, tmp_path, monkeypatch):
+    read, source = [], ingest.latest_source
+    monkeypatch.setattr(ingest, "latest_source", lambda *given: read.append(1) or source(*given))
+    jobs.write_candles(stored_df(spark), str(tmp_path / "candles"))
+    pages = pages_df(spark, [(1, "AAA", None, 1000, T0 + 10**8, f"[{feed_row(T0 + 120_000)}]")])
+    found = jobs.repair_recent(spark, str(tmp_path / "candles"), pages).collect()
+    assert [tuple(r) for r in found] == [("AAA", 1, T0 + 120_000)] and len(read) == 1

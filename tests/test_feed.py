@@ -69,3 +69,20 @@ def test_json_types_are_checked(spark):
 def test_elements_are_split_once(spark):
     plan = finished_candles(parse_elements(pages_df(spark, [(1, "AAA", T0, 1000, T0 + 60_000, GOOD)])))._jdf.queryExecution().optimizedPlan()
     assert plan.toString().count("regexp_extract_all(") <= 1
+
+
+def test_pages_of_one_file_are_dealt_over_tasks(spark):
+    pages = pages_df(spark, [(i, "AAA", T0, 1000, T0 + 60_000, GOOD) for i in range(9)]).coalesce(1)
+    assert "RepartitionByExpression" in parse_elements(pages)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_unusual_elements_have_the_same_values(spark):
+    """Made-up replies whose numbers and last field are written in rarer ways."""
+    good = feed_row(T0)
+    rare = [good.replace('"9.0"', '"+9."'), good.replace('"9.0"', '"\\u0039.0"'), good[: good.rindex(",")] + ',["a","b,c"]]', good[: good.rindex(",")] + ",null]"]
+    rows = parse_elements(pages_df(spark, [(1, "AAA", None, 1000, T0 + 10**8, f"[{','.join([good, *rare])},null]"), (2, "AAA", None, 1000, T0, None)])).collect()
+    found = {(r.page_id, r.pos): r for r in rows}
+    assert {str(found[1, pos].open) for pos in range(5)} == {"9.00000000"}
+    assert [found[1, pos].reason for pos in range(5)] == [None] * 5
+    assert [found[1, pos].ignore for pos in (3, 4)] == ['["a","b,c"]', None]
+    assert (found[1, 5].reason, found[2, None].reason) == ("element is not an array", "payload is not a JSON array")

@@ -5,19 +5,24 @@ partitioned folder yields the appended rows. Each micro-batch names the
 buckets it touches; those buckets are recomputed from the table and merged
 into the rollup table, so a late minute updates its bucket, a repeated row
 changes nothing, and no bucket is final before its inputs are. The coverage
-table is a streaming min/max aggregation per symbol whose small state lives
-in the checkpoint.
+table follows from each symbol's first and last minute so far, which every
+batch writes down, one row per symbol, beside the checkpoint.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from klinekit import schema as S
 from klinekit.operators.coverage import coverage_labels
-from klinekit.plans.jobs import merge_rollups
+from klinekit.plans.jobs import merge_rollups, path_exists, remove_own_folder
+from klinekit.sources.tables import read_stored
+
+RANGES = "symbol STRING, min_open_time BIGINT, max_open_time BIGINT"
 
 
 def candle_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,18 +57,28 @@ def start_coverage_maintenance(
 ) -> StreamingQuery:
     """Keep each configured symbol's first and last stored minute at ``coverage_path``.
 
-    The per-symbol min and max are streaming aggregation state (one row per
-    symbol); each batch rewrites the small coverage table from it.
+    Each batch widens the ranges that the one before left, and rewrites the small
+    coverage table from them. A batch that runs again after a stop, a repeated
+    row or a late one never narrows a range.
     """
-    extent = candle_stream(spark, table, max_files_per_trigger).groupBy("symbol").agg(
-        F.min("open_time").alias("min_open_time"), F.max("open_time").alias("max_open_time"))
-    universe = symbols.select("symbol")
+    universe, ranges = symbols.select("symbol"), checkpoint.rstrip("/") + "_ranges"
+    written = []
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        coverage_labels(universe.join(batch, "symbol", "left")).coalesce(1).write.mode("overwrite").parquet(
-            coverage_path)
-
-    writer = extent.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
+        before, now = os.path.join(ranges, str(epoch - 1)), os.path.join(ranges, str(epoch))
+        known = path_exists(spark, os.path.join(before, "_SUCCESS"))
+        rows = batch if known or epoch == 0 else read_stored(spark, table)
+        found = rows.select("symbol", F.col("open_time").alias("min_open_time"), F.col("open_time").alias("max_open_time"))
+        if known:
+            found = found.union(spark.read.schema(RANGES).parquet(before))
+        extent = found.groupBy("symbol").agg(F.min("min_open_time").alias("min_open_time"), F.max("max_open_time").alias("max_open_time"))
+        extent.coalesce(1).write.mode("overwrite").parquet(now)
+        coverage_labels(universe.join(spark.read.schema(RANGES).parquet(now), "symbol", "left")).coalesce(1).write.mode("overwrite").parquet(coverage_path)
+        written.append(now)
+        if len(written) > 2:
+            remove_own_folder(spark, written.pop(0))
+
+    writer = candle_stream(spark, table, max_files_per_trigger).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 

@@ -51,3 +51,16 @@ def test_stream_rollups_and_coverage(spark, tmp_folder):
     stream_rollups.start_coverage_maintenance(spark, path, sy, cov, ck2, available_now=True).awaitTermination()
     got = {r.symbol: r.max_time_human for r in stream_rollups.read_coverage(spark, cov).collect()}
     assert got == {"AAA": "2024-01-02 00:00:00 UTC", "BBB": "2024-01-01 00:00:00 UTC", "CCC": None}
+
+
+def test_coverage_widens_across_restarts(spark, tmp_folder):
+    path, cov, ck = (os.path.join(tmp_folder, name) for name in ("candles", "coverage", "checkpoint"))
+    row = lambda minute: ("AAA", minute, "5", "5", "5", "5", "1", "1", 1, "1", "1", "0")
+    ranges = []
+    for minute in (50, 10, 30, 90):
+        jobs.write_candles(stored_df(spark, [row(minute)]), path)
+        stream_rollups.start_coverage_maintenance(spark, path, symbols_df(spark), cov, ck, available_now=True).awaitTermination()
+        ranges += [((r.min_open_time - T0) // 60_000, (r.max_open_time - T0) // 60_000)
+                   for r in stream_rollups.read_coverage(spark, cov).collect() if r.symbol == "AAA"]
+    assert ranges == [(50, 50), (10, 50), (10, 50), (10, 90)]
+    assert not os.path.exists(os.path.join(ck, "state")), "no state is kept for every shuffle partition"

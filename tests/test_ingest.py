@@ -5,6 +5,7 @@ from klinekit.operators import ingest
 from klinekit.operators.dedupe import first_arrival
 from klinekit.plans import jobs
 from klinekit.sources.feed import decode_feed_pages
+from klinekit.sources.tables import read_feed_pages, table_path
 from tests.golden import T0, feed_row, pages_df, stored_df, symbols_df
 
 MIN = 60_000
@@ -86,3 +87,9 @@ def test_repair_reads_the_feed_once(spark, tmp_path, monkeypatch):
     pages = pages_df(spark, [(1, "AAA", None, 1000, T0 + 10**8, f"[{feed_row(T0 + 120_000)}]")])
     found = jobs.repair_recent(spark, str(tmp_path / "candles"), pages).collect()
     assert [tuple(r) for r in found] == [("AAA", 1, T0 + 120_000)] and len(read) == 1
+
+
+def test_newest_rows_decode_pages_once(spark, sf001):
+    """The newest rows are counted, then read: pages must not be decoded for each."""
+    latest = ingest.latest_source(read_feed_pages(spark, table_path(sf001, "feed_pages")))
+    assert "from_json" not in latest._jdf.queryExecution().optimizedPlan().toString()
